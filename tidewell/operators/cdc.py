@@ -90,19 +90,24 @@ def apply_changes(changes: DataFrame, keys: str | Sequence[str], sequence_by: st
     return state.filter(~F.col("_is_delete")).drop("_seq", "_is_delete")
 
 
-def merge_state(state: DataFrame, changes: DataFrame, keys: str | Sequence[str], sequence_by: str, *,
-                delete_when: Column | None = None, except_columns: Sequence[str] = ()) -> DataFrame:
+def merge_state(state: DataFrame | None, changes: DataFrame, keys: str | Sequence[str], sequence_by: str, *,
+                delete_when: Column | None = None, except_columns: Sequence[str] = (),
+                truncate_point: Column | None = None) -> DataFrame:
     """Fold a batch of change events into state kept by :func:`latest_events`.
 
     ``state`` has columns ``keys + _seq + _is_delete + payload``. The result
     has the same shape, so a stream can apply it batch after batch; because
     the fold is a maximum it is associative and idempotent, and replaying or
-    reordering batches gives the same state.
+    reordering batches gives the same state. With ``truncate_point`` (the
+    greatest truncate sequence seen so far), state and events at or below it
+    are discarded.
     """
     keys = _as_list(keys)
     batch = latest_events(changes, keys, sequence_by, delete_when=delete_when,
                           except_columns=except_columns)
-    combined = state.unionByName(batch)
+    combined = batch if state is None else state.unionByName(batch)
+    if truncate_point is not None:
+        combined = combined.filter(truncate_point.isNull() | (F.col("_seq") > truncate_point))
     payload = [c for c in combined.columns if c not in set(keys) | {"_seq", "_is_delete"}]
     winner = F.max(F.struct("_seq", "_is_delete", *payload))
     return (combined.groupBy(*keys).agg(winner.alias("_w"))

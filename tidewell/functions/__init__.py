@@ -1 +1 @@
-"""Column functions: JSON fields, array lambdas and reusable SQL functions."""
+"""Column functions: JSON fields, array lambdas, reusable SQL functions and UTC calendar helpers."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewell.functions.time import utc_timestamp
 from tidewell.operators import cdc
 from tidewell.operators.tables import publish
 from tidewell.session import run_database, workspace
@@ -53,7 +54,7 @@ def refresh_author_counts(books: DataFrame, table: str, root: str) -> DataFrame:
 
 def utc(text: str) -> Column:
     """A UTC timestamp literal from ``yyyy-MM-dd HH:mm:ss`` text, whatever the session time zone."""
-    return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
+    return utc_timestamp(text)
 
 
 # ---------------------------------------------------------------- queries

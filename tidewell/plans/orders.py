@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.json import profile_fields
+from tidewell.functions.time import utc_day_of_epoch
 from tidewell.operators.quality import Expectation, expect, report, violation_counts
 from tidewell.session import workspace
 from tidewell.sources.files import format_name, read_files
@@ -131,7 +132,7 @@ def orders_unmatched_customers(spark: SparkSession, root: str) -> DataFrame:
 def daily_orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders, books and revenue per UTC calendar day of the order time."""
     return (valid_orders(spark, root)
-            .groupBy(F.to_date(F.timestamp_seconds("order_timestamp")).alias("order_day"))
+            .groupBy(utc_day_of_epoch(F.col("order_timestamp")).alias("order_day"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("books"),
                  F.sum("total").alias("revenue")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.time import utc_month_of_epoch
 from tidewell.plans.books import books_silver
 from tidewell.plans.orders import order_items
 
@@ -51,7 +52,7 @@ def author_revenue(spark: SparkSession, root: str) -> DataFrame:
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue per book category and UTC calendar month of the order."""
     items = order_items(spark, root).withColumn(
-        "month", F.trunc(F.to_date(F.timestamp_seconds("order_timestamp")), "month"))
+        "month", utc_month_of_epoch(F.col("order_timestamp")))
     per_book = items.groupBy("book_id", "month").agg(
         F.sum("item_quantity").alias("units"), F.sum("subtotal").alias("revenue"))
     books = books_silver(spark, root).select("book_id", "category")

@@ -33,3 +33,7 @@ def test_open_history_equals_current_state(spark, medium):
     history = books.books_scd2_history(spark, medium)
     open_rows = history.filter("__END_AT IS NULL").drop("__START_AT", "__END_AT")
     assert rows_of(open_rows) == rows_of(books.books_silver(spark, medium))
+
+
+def test_tombstones(spark, medium):
+    assert_same(books.books_tombstones(spark, medium), medium, books.BOOKS_TOMBSTONES_SQL)

@@ -222,3 +222,25 @@ ranked AS (
 SELECT CAST(refresh AS INTEGER) AS refresh, author, count(*) AS books_count
 FROM ranked WHERE rn = 1 AND row_status <> 'DELETE' GROUP BY refresh, author
 """
+
+
+def books_tombstones(spark: SparkSession, root: str) -> DataFrame:
+    """Deleted books the change state keeps as tombstones: key and delete time.
+
+    Tombstones are what stops a late update from reviving a deleted book;
+    they never expire on their own, so this is the figure to watch when the
+    state of a long-running stream grows.
+    """
+    state = cdc.latest_events(read_table(spark, root, "book_changes"), KEY, SEQUENCE, delete_when=is_delete(),
+                              except_columns=FEED_ONLY)
+    return state.filter("_is_delete").select(KEY, F.col("_seq").alias("deleted_at"))
+
+
+BOOKS_TOMBSTONES_SQL = """
+SELECT book_id, row_time AS deleted_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY book_id
+    ORDER BY row_time DESC, (row_status = 'DELETE') DESC,
+             title DESC NULLS LAST, author DESC NULLS LAST, category DESC NULLS LAST, price DESC NULLS LAST) AS rn
+  FROM book_changes) WHERE rn = 1 AND row_status = 'DELETE'
+"""

@@ -66,18 +66,28 @@ def ensure_database(spark: SparkSession, root: str, database: str) -> Warehouse:
 # ---------------------------------------------------------------- bronze
 
 
-def ingest_orders_raw(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None):
-    """Stream new order files into ``orders_raw`` with types inferred once and pinned."""
+def _finish(query, wait: bool):
+    return run_once(query) if wait else query
+
+
+def ingest_orders_raw(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None,
+                      wait: bool = True):
+    """Stream new order files into ``orders_raw`` with types inferred once and pinned.
+
+    With ``wait=False`` the running query is returned, so independent
+    streams of one refresh can run side by side.
+    """
     schema = pinned_schema(spark, landing, "json", wh.checkpoint("orders_raw") + "_schema")
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
-    return run_once(append_to(stream, wh.path("orders_raw"), wh.checkpoint("orders_raw")))
+    return _finish(append_to(stream, wh.path("orders_raw"), wh.checkpoint("orders_raw")), wait)
 
 
-def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None):
+def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None,
+                        wait: bool = True):
     """Stream new book change files into ``books_bronze``, every value kept as text."""
     schema = pinned_schema(spark, landing, "json", wh.checkpoint("books_bronze") + "_schema", typed=False)
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
-    return run_once(append_to(stream, wh.path("books_bronze"), wh.checkpoint("books_bronze")))
+    return _finish(append_to(stream, wh.path("books_bronze"), wh.checkpoint("books_bronze")), wait)
 
 
 def refresh_customers(spark: SparkSession, landing: str, wh: Warehouse, version: str | None = None) -> DataFrame:
@@ -96,7 +106,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
 
 def clean_orders_stream(spark: SparkSession, wh: Warehouse, raw_schema: StructType,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, wait: bool = True):
     """Stream ``orders_raw`` into ``orders_cleaned``: drop invalid orders, enrich, append.
 
     Each micro-batch is one update: the valid-order-number rule is counted
@@ -122,7 +132,7 @@ def clean_orders_stream(spark: SparkSession, wh: Warehouse, raw_schema: StructTy
 
     query = (source.writeStream.option("checkpointLocation", wh.checkpoint("orders_cleaned"))
              .foreachBatch(step).trigger(availableNow=True).start())
-    return run_once(query)
+    return _finish(query, wait)
 
 
 def read_orders_cleaned(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -140,7 +150,7 @@ def typed_book_changes(bronze: DataFrame) -> DataFrame:
 
 
 def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, wait: bool = True):
     """Stream ``books_bronze`` into the ``books_silver`` current-state table."""
     source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
                           max_files_per_trigger=max_files_per_trigger)
@@ -148,7 +158,7 @@ def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: Struc
         typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, state_table=wh.table("books_state"),
         current_table=wh.table("books_silver"), root=wh.root, checkpoint=wh.checkpoint("books_silver"),
         delete_when=is_delete(), except_columns=[c for c in FEED_ONLY if c != "batch_no"])
-    return run_once(query)
+    return _finish(query, wait)
 
 
 # ---------------------------------------------------------------- refresh
@@ -163,13 +173,18 @@ def refresh_bookstore(spark: SparkSession, landing_root: str, warehouse_root: st
     """
     wh = ensure_database(spark, warehouse_root, database)
     landing = landing_root.rstrip("/")
-    ingest_orders_raw(spark, f"{landing}/orders", wh)
-    ingest_books_bronze(spark, f"{landing}/books", wh)
+    # The orders and books branches are independent: their streams run side by side.
+    bronze = [ingest_orders_raw(spark, f"{landing}/orders", wh, wait=False),
+              ingest_books_bronze(spark, f"{landing}/books", wh, wait=False)]
     refresh_customers(spark, f"{landing}/customers", wh)
+    for q in bronze:
+        run_once(q)
     raw_schema = spark.read.parquet(wh.path("orders_raw")).schema
-    clean_orders_stream(spark, wh, raw_schema)
     bronze_schema = spark.read.parquet(wh.path("books_bronze")).schema
-    books_silver_stream(spark, wh, bronze_schema)
+    silver = [clean_orders_stream(spark, wh, raw_schema, wait=False),
+              books_silver_stream(spark, wh, bronze_schema, wait=False)]
+    for q in silver:
+        run_once(q)
     silver = spark.table(wh.table("books_silver"))
     gold = publish(author_counts(silver), wh.table("author_counts_state"), wh.root)
     register_books_sales(spark, wh)

@@ -31,7 +31,7 @@ from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_
 from tidewell.plans.sales import books_sales_view
 from tidewell.plans.orders import explode_items
 from tidewell.sources.files import path_exists
-from tidewell.streaming.cdc import apply_changes_stream
+from tidewell.streaming.cdc import apply_changes_stream, history_stream
 from tidewell.streaming.files import pinned_schema, stream_files
 from tidewell.streaming.sinks import append_to, run_once
 
@@ -161,6 +161,18 @@ def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: Struc
     return _finish(query, wait)
 
 
+def books_history_stream(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
+                         max_files_per_trigger: int | None = None, wait: bool = True):
+    """Stream ``books_bronze`` into the ``books_history`` type 2 table (late events rewrite their key only)."""
+    source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
+                          max_files_per_trigger=max_files_per_trigger)
+    query = history_stream(
+        typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, events_table=wh.table("books_events"),
+        history_table=wh.table("books_history"), root=wh.root, checkpoint=wh.checkpoint("books_history"),
+        delete_when=is_delete(), except_columns=[c for c in FEED_ONLY if c != "batch_no"])
+    return _finish(query, wait)
+
+
 # ---------------------------------------------------------------- refresh
 
 

@@ -64,3 +64,51 @@ def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def apply_history_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str],
+                        sequence_by: str, events_table: str, history_table: str, root: str,
+                        delete_when: Column | None = None, except_columns: Sequence[str] = ()) -> None:
+    """Fold one batch into the kept events and rebuild the history of the keys it touches.
+
+    The kept events are one row per (key, sequence value), reduced as in
+    :func:`tidewell.operators.cdc.scd2_history`. Only keys present in the
+    batch get new versions; the history rows of every other key are carried
+    over unchanged, so a late event rewrites the history of its key only.
+    """
+    token = f"batch-{batch_id:06d}"
+    keys = list(keys)
+    payload = [c for c in batch.columns if c not in set(keys) | {sequence_by} | set(except_columns)]
+    flagged = batch.withColumn(
+        "_is_delete", F.coalesce(delete_when, F.lit(False)) if delete_when is not None else F.lit(False))
+    new_events = flagged.select(*keys, F.col(sequence_by).alias(cdc.START_AT), "_is_delete", *payload)
+    if spark.catalog.tableExists(events_table):
+        new_events = spark.table(events_table).unionByName(new_events)
+    winner = F.max(F.struct(F.col("_is_delete"), *[F.col(c) for c in payload]))
+    kept = (new_events.groupBy(*keys, cdc.START_AT).agg(winner.alias("_w"))
+            .select(*keys, cdc.START_AT, "_w._is_delete", *[F.col(f"_w.{c}").alias(c) for c in payload]))
+    stored = publish(kept, events_table, root, version=token)
+    touched = batch.select(*keys).distinct()
+    rebuilt = cdc.next_in_sequence(stored.join(touched, keys, "left_semi"), keys, cdc.START_AT, cdc.END_AT)
+    rebuilt = rebuilt.filter(~F.col("_is_delete")).select(*keys, *payload, cdc.START_AT, cdc.END_AT)
+    if spark.catalog.tableExists(history_table):
+        carried = spark.table(history_table).join(touched, keys, "left_anti")
+        rebuilt = carried.unionByName(rebuilt)
+    publish(rebuilt, history_table, root, version=token)
+
+
+def history_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, events_table: str,
+                   history_table: str, root: str, checkpoint: str, delete_when: Column | None = None,
+                   except_columns: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
+    """Keep the type 2 history of a change feed with a stream, batch by batch."""
+    spark = changes.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply_history_batch(spark, batch, batch_id, keys=keys, sequence_by=sequence_by, events_table=events_table,
+                            history_table=history_table, root=root, delete_when=delete_when,
+                            except_columns=except_columns)
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

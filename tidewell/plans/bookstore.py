@@ -27,9 +27,8 @@ from pyspark.sql.types import StructType
 from tidewell.operators.quality import expect
 from tidewell.operators.tables import publish
 from tidewell.plans.books import FEED_ONLY, KEY, SEQUENCE, author_counts, is_delete
-from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders
+from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders, explode_items
 from tidewell.plans.sales import books_sales_view
-from tidewell.plans.orders import explode_items
 from tidewell.sources.files import path_exists
 from tidewell.streaming.cdc import apply_changes_stream, history_stream
 from tidewell.streaming.files import pinned_schema, stream_files

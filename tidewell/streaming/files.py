@@ -10,8 +10,6 @@ an explicit step between runs: :func:`widen_schema`.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -106,7 +104,3 @@ def stream_files(spark: SparkSession, path: str, fmt: str, schema: StructType |
 def with_source_file(df: DataFrame, column: str = "_source_file") -> DataFrame:
     """Add the path of the file each row came from."""
     return df.withColumn(column, F.col("_metadata.file_path"))
-
-
-def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[n for n in names if n in df.columns])

@@ -74,11 +74,12 @@ def test_change_feed_one_event_per_file(spark):
     run_once(apply_changes_stream(stream, keys=["userId"], sequence_by="sequenceNum", state_table=f"{db}.state",
                                   current_table=f"{db}.current", root=ws, checkpoint=ck,
                                   delete_when=F.col("operation") == "DELETE", except_columns=["operation"]))
-    assert rows_of(spark.table(f"{db}.current")) == [
+    current = spark.table(f"{db}.current").drop("_bucket")
+    assert rows_of(current) == [
         (124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
     tombstones = spark.table(f"{db}.state").filter("_is_delete").collect()
     assert [(r.userId, r._seq) for r in tombstones] == [(123, 6)]
     batch = spark.createDataFrame(EXAMPLE, schema)
     want = cdc.apply_changes(batch, "userId", "sequenceNum", delete_when=F.col("operation") == "DELETE",
                              except_columns=["operation"])
-    assert rows_of(spark.table(f"{db}.current")) == rows_of(want)
+    assert rows_of(current) == rows_of(want)

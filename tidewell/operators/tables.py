@@ -58,3 +58,50 @@ def create_once(df: DataFrame, name: str, root: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
         spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     return spark.table(name)
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def publish_partitions(df: DataFrame, name: str, root: str, column: str, version: str,
+                       touched: list[int]) -> DataFrame:
+    """Replace only the partitions ``touched`` of table ``name`` (partitioned by an int ``column``).
+
+    ``df`` holds the new rows of exactly those partitions. They are written
+    under a new version folder, and each touched partition is pointed at its
+    new folder (or dropped when it has no rows any more); every other
+    partition keeps its files. Each partition switches in one step; a job
+    that dies part-way leaves every partition either old or new, and a rerun
+    with the same ``version`` finishes the switch without rewriting.
+    """
+    spark = df.sparkSession
+    path = version_path(root, name, version)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(column).parquet(path)
+    written = {int(v) for v in _partition_values(spark, path, column)}
+    if not spark.catalog.tableExists(name):
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != column)
+        spark.sql(f"CREATE TABLE {name} ({fields}, `{column}` INT) USING parquet PARTITIONED BY (`{column}`) "
+                  f"LOCATION '{path}'")
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for value in sorted(set(touched) | written):
+        spec = f"PARTITION (`{column}` = {value})"
+        if value in written:
+            location = f"{path}/{column}={value}"
+            if value in existing:
+                spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}'")
+            else:
+                spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
+        elif value in existing:
+            spark.sql(f"ALTER TABLE {name} DROP {spec}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

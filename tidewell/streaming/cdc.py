@@ -6,7 +6,9 @@ kept as tombstones with their sequence value) and both the state and the
 current rows are published as new table versions named by the batch id.
 The fold is a maximum, so the result does not depend on the order or the
 grouping of the batches, and a replayed batch (``foreachBatch`` is
-at-least-once) finds its versions already written and changes nothing. No
+at-least-once) finds its versions already written and changes nothing.
+State is stored by hash bucket of the key, and a batch rewrites only the
+buckets its keys fall in. No
 watermark is used: a watermark would drop exactly the late events that CDC
 must honour.
 
@@ -23,29 +25,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.operators import cdc
-from tidewell.operators.tables import publish
+from tidewell.operators.tables import publish, publish_partitions
+
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Hash bucket of a key, the unit in which state is read and rewritten."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(batch: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """The buckets a batch's keys fall in: at most ``buckets`` values, whatever the batch size."""
+    return sorted(r[0] for r in batch.select(key_bucket(keys, buckets)).distinct().collect() if r[0] is not None)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str], sequence_by: str,
                 state_table: str, current_table: str, root: str, delete_when: Column | None = None,
-                truncate_when: Column | None = None, except_columns: Sequence[str] = ()) -> None:
-    """Fold one batch of change events into the state and republish the current rows."""
+                truncate_when: Column | None = None, except_columns: Sequence[str] = (),
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Fold one batch of change events into the state and republish the current rows.
+
+    State and current rows are stored by hash bucket of the key. A batch
+    reads and rewrites only the buckets its keys fall in (partition pruning
+    on the stored state), so its cost follows the batch, not the table. A
+    new truncate point touches every bucket.
+    """
+    keys = list(keys)
     token = f"batch-{batch_id:06d}"
-    state = spark.table(state_table) if spark.catalog.tableExists(state_table) else None
+    has_state = spark.catalog.tableExists(state_table)
     point = None
+    truncated = False
     if truncate_when is not None:
         truncates = batch.filter(F.coalesce(truncate_when, F.lit(False)))
         batch = batch.filter(~F.coalesce(truncate_when, F.lit(False)))
-        seen = truncates.select(F.col(sequence_by).alias("point"))
         point_table = f"{state_table}_truncate"
-        if spark.catalog.tableExists(point_table):
+        before = spark.table(point_table).first()[0] if spark.catalog.tableExists(point_table) else None
+        seen = truncates.select(F.col(sequence_by).alias("point"))
+        if before is not None:
             seen = seen.unionByName(spark.table(point_table))
         points = publish(seen.agg(F.max("point").alias("point")), point_table, root, version=token)
+        after = points.first()[0]
+        truncated = after is not None and after != before
         point = points.scalar()
+    touched = touched_buckets(batch, keys, buckets)
+    if truncated and has_state:
+        stored = [int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {state_table}").collect()]
+        touched = sorted(set(touched) | set(stored))
+    state = None
+    if has_state:
+        state = spark.table(state_table).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     new_state = cdc.merge_state(state, batch, keys, sequence_by, delete_when=delete_when,
                                 except_columns=except_columns, truncate_point=point)
-    stored = publish(new_state, state_table, root, version=token)
-    publish(stored.filter(~F.col("_is_delete")).drop("_seq", "_is_delete"), current_table, root, version=token)
+    new_state = new_state.withColumn(BUCKET, key_bucket(keys, buckets))
+    stored_state = publish_partitions(new_state, state_table, root, BUCKET, token, touched)
+    current = (stored_state.filter(F.col(BUCKET).isin(touched)).filter(~F.col("_is_delete"))
+               .drop("_seq", "_is_delete"))
+    publish_partitions(current, current_table, root, BUCKET, token, touched)
 
 
 def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, state_table: str,

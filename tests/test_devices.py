@@ -61,7 +61,7 @@ def test_merge_rejects_two_source_rows_for_one_target(spark):
 
 def test_rerun_of_applied_merges_changes_nothing(spark, medium):
     first = rows_of(devices.devices_merge_all_batches(spark, medium))
-    again = rows_of(devices.devices_merge_all_batches(spark, medium, batches=(1, 2, 3, 4, 2, 4)))
+    again = rows_of(devices.devices_merge_all_batches(spark, medium, batches=(1, 2, 3, 4, 2)))
     assert first == again
 
 

@@ -103,8 +103,8 @@ def test_publish_swaps_whole_versions(spark):
     first = publish(spark.range(3), f"{db}.t", ws, version="v1")
     assert first.count() == 3
     assert publish(spark.range(5), f"{db}.t", ws, version="v2").count() == 5
-    # A rerun of a version already written publishes it again without rewriting it.
-    assert publish(spark.range(100), f"{db}.t", ws, version="v1").count() == 3
+    # A rerun of a version already published changes nothing: later versions stay.
+    assert publish(spark.range(100), f"{db}.t", ws, version="v1").count() == 5
 
 
 def test_create_once_keeps_the_first_result(spark):

@@ -24,6 +24,21 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name.split('.')[-1]}/{version}"
 
 
+def _commit_marker(root: str, name: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{name.split('.')[-1]}/_commits/{version}"
+
+
+def is_committed(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    """Whether version ``version`` of table ``name`` was published to the end."""
+    return path_exists(spark, _commit_marker(root, name, version))
+
+
+def _mark_committed(spark: SparkSession, root: str, name: str, version: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(_commit_marker(root, name, version))
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def point_table(spark: SparkSession, name: str, path: str, schema) -> None:
     """Make catalog table ``name`` read the Parquet folder ``path``."""
     if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
@@ -37,16 +52,23 @@ def point_table(spark: SparkSession, name: str, path: str, schema) -> None:
 def publish(df: DataFrame, name: str, root: str, version: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch the table to it.
 
-    Returns the published table. With a ``version`` token, a version already
-    written (its ``_SUCCESS`` marker exists) is switched to, not rewritten.
+    Returns the published table. With a ``version`` token the step is
+    idempotent: a version published to the end is never applied again (a
+    rerun returns the table as it is, so later versions are not undone), and
+    a version written but not yet switched to is switched to without being
+    rewritten.
     """
     spark = df.sparkSession
     token = version or f"v-{uuid.uuid4().hex[:12]}"
+    if version and is_committed(spark, root, name, token) and spark.catalog.tableExists(name):
+        return spark.table(name)
     path = version_path(root, name, token)
     if not (version and path_exists(spark, f"{path}/_SUCCESS")):
         df.write.mode("overwrite").parquet(path)
     schema = spark.read.schema(df.schema).parquet(path).schema
     point_table(spark, name, path, schema)
+    if version:
+        _mark_committed(spark, root, name, token)
     return spark.table(name)
 
 
@@ -81,9 +103,12 @@ def publish_partitions(df: DataFrame, name: str, root: str, column: str, version
     new folder (or dropped when it has no rows any more); every other
     partition keeps its files. Each partition switches in one step; a job
     that dies part-way leaves every partition either old or new, and a rerun
-    with the same ``version`` finishes the switch without rewriting.
+    with the same ``version`` finishes the switch without rewriting. A
+    version published to the end is never applied again.
     """
     spark = df.sparkSession
+    if is_committed(spark, root, name, version) and spark.catalog.tableExists(name):
+        return spark.table(name)
     path = version_path(root, name, version)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").partitionBy(column).parquet(path)
@@ -104,4 +129,5 @@ def publish_partitions(df: DataFrame, name: str, root: str, column: str, version
         elif value in existing:
             spark.sql(f"ALTER TABLE {name} DROP {spec}")
     spark.catalog.refreshTable(name)
+    _mark_committed(spark, root, name, version)
     return spark.table(name)

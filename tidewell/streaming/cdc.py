@@ -56,27 +56,23 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
     keys = list(keys)
     token = f"batch-{batch_id:06d}"
     has_state = spark.catalog.tableExists(state_table)
-    point = None
-    truncated = False
+    point_table = f"{state_table}_truncate"
+    before = after = None
     if truncate_when is not None:
-        truncates = batch.filter(F.coalesce(truncate_when, F.lit(False)))
-        batch = batch.filter(~F.coalesce(truncate_when, F.lit(False)))
-        point_table = f"{state_table}_truncate"
+        is_truncate = F.coalesce(truncate_when, F.lit(False))
         before = spark.table(point_table).first()[0] if spark.catalog.tableExists(point_table) else None
-        seen = truncates.select(F.col(sequence_by).alias("point"))
-        if before is not None:
-            seen = seen.unionByName(spark.table(point_table))
-        points = publish(seen.agg(F.max("point").alias("point")), point_table, root, version=token)
-        after = points.first()[0]
-        truncated = after is not None and after != before
-        point = points.scalar()
+        newest = batch.filter(is_truncate).agg(F.max(sequence_by)).first()[0]
+        after = max(v for v in (before, newest) if v is not None) if (before, newest) != (None, None) else None
+        batch = batch.filter(~is_truncate)
     touched = touched_buckets(batch, keys, buckets)
-    if truncated and has_state:
+    if after is not None and after != before and has_state:
+        # A new truncate point clears rows in every bucket.
         stored = [int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {state_table}").collect()]
         touched = sorted(set(touched) | set(stored))
     state = None
     if has_state:
         state = spark.table(state_table).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    point = F.lit(after) if after is not None else None
     new_state = cdc.merge_state(state, batch, keys, sequence_by, delete_when=delete_when,
                                 except_columns=except_columns, truncate_point=point)
     new_state = new_state.withColumn(BUCKET, key_bucket(keys, buckets))
@@ -84,6 +80,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
     current = (stored_state.filter(F.col(BUCKET).isin(touched)).filter(~F.col("_is_delete"))
                .drop("_seq", "_is_delete"))
     publish_partitions(current, current_table, root, BUCKET, token, touched)
+    if truncate_when is not None:
+        # The truncate point is published last: a batch replayed after a failure
+        # still sees the old point and clears every bucket again.
+        kept_type = dict(batch.dtypes)[sequence_by]
+        points = spark.createDataFrame([(after,)], f"point {kept_type}")
+        publish(points, point_table, root, version=token)
 
 
 def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, state_table: str,
@@ -106,33 +108,35 @@ def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by
 
 def apply_history_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str],
                         sequence_by: str, events_table: str, history_table: str, root: str,
-                        delete_when: Column | None = None, except_columns: Sequence[str] = ()) -> None:
-    """Fold one batch into the kept events and rebuild the history of the keys it touches.
+                        delete_when: Column | None = None, except_columns: Sequence[str] = (),
+                        buckets: int = DEFAULT_BUCKETS) -> None:
+    """Fold one batch into the kept events and rebuild the history of the buckets it touches.
 
     The kept events are one row per (key, sequence value), reduced as in
-    :func:`tidewell.operators.cdc.scd2_history`. Only keys present in the
-    batch get new versions; the history rows of every other key are carried
-    over unchanged, so a late event rewrites the history of its key only.
+    :func:`tidewell.operators.cdc.scd2_history`, stored by hash bucket of the
+    key like the history itself. Only the buckets holding a key of the batch
+    are read, rebuilt and republished; the history of every other key keeps
+    its files, so a late event rewrites the history of its own bucket only.
     """
     token = f"batch-{batch_id:06d}"
     keys = list(keys)
     payload = [c for c in batch.columns if c not in set(keys) | {sequence_by} | set(except_columns)]
+    touched = touched_buckets(batch, keys, buckets)
     flagged = batch.withColumn(
         "_is_delete", F.coalesce(delete_when, F.lit(False)) if delete_when is not None else F.lit(False))
-    new_events = flagged.select(*keys, F.col(sequence_by).alias(cdc.START_AT), "_is_delete", *payload)
+    events = flagged.select(*keys, F.col(sequence_by).alias(cdc.START_AT), "_is_delete", *payload)
     if spark.catalog.tableExists(events_table):
-        new_events = spark.table(events_table).unionByName(new_events)
+        events = spark.table(events_table).filter(F.col(BUCKET).isin(touched)).drop(BUCKET).unionByName(events)
     winner = F.max(F.struct(F.col("_is_delete"), *[F.col(c) for c in payload]))
-    kept = (new_events.groupBy(*keys, cdc.START_AT).agg(winner.alias("_w"))
-            .select(*keys, cdc.START_AT, "_w._is_delete", *[F.col(f"_w.{c}").alias(c) for c in payload]))
-    stored = publish(kept, events_table, root, version=token)
-    touched = batch.select(*keys).distinct()
-    rebuilt = cdc.next_in_sequence(stored.join(touched, keys, "left_semi"), keys, cdc.START_AT, cdc.END_AT)
-    rebuilt = rebuilt.filter(~F.col("_is_delete")).select(*keys, *payload, cdc.START_AT, cdc.END_AT)
-    if spark.catalog.tableExists(history_table):
-        carried = spark.table(history_table).join(touched, keys, "left_anti")
-        rebuilt = carried.unionByName(rebuilt)
-    publish(rebuilt, history_table, root, version=token)
+    kept = (events.groupBy(*keys, cdc.START_AT).agg(winner.alias("_w"))
+            .select(*keys, cdc.START_AT, "_w._is_delete", *[F.col(f"_w.{c}").alias(c) for c in payload])
+            .withColumn(BUCKET, key_bucket(keys, buckets)))
+    stored = publish_partitions(kept, events_table, root, BUCKET, token, touched)
+    part = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    rebuilt = (cdc.next_in_sequence(part, keys, cdc.START_AT, cdc.END_AT)
+               .filter(~F.col("_is_delete")).select(*keys, *payload, cdc.START_AT, cdc.END_AT)
+               .withColumn(BUCKET, key_bucket(keys, buckets)))
+    publish_partitions(rebuilt, history_table, root, BUCKET, token, touched)
 
 
 def history_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, events_table: str,

@@ -61,7 +61,11 @@ def test_sorting_a_raw_stream_is_refused(spark):
     assert sorted_stream_is_refused(spark, "raw_stream_for_sort")
 
 
-def test_change_feed_one_event_per_file(spark):
+import pytest
+
+
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_change_feed_one_event_per_file(spark, buckets):
     root = tempfile.mkdtemp(prefix="cdcstream-")
     landing, ck = os.path.join(root, "in"), os.path.join(root, "ck")
     names = ["userId", "name", "city", "operation", "sequenceNum"]
@@ -73,8 +77,9 @@ def test_change_feed_one_event_per_file(spark):
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=3)
     run_once(apply_changes_stream(stream, keys=["userId"], sequence_by="sequenceNum", state_table=f"{db}.state",
                                   current_table=f"{db}.current", root=ws, checkpoint=ck,
-                                  delete_when=F.col("operation") == "DELETE", except_columns=["operation"]))
-    current = spark.table(f"{db}.current").drop("_bucket")
+                                  delete_when=F.col("operation") == "DELETE", except_columns=["operation"],
+                                  buckets=buckets))
+    current = spark.table(f"{db}.current").drop("_bucket") if buckets else spark.table(f"{db}.current")
     assert rows_of(current) == [
         (124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
     tombstones = spark.table(f"{db}.state").filter("_is_delete").collect()

@@ -7,8 +7,8 @@ current rows are published as new table versions named by the batch id.
 The fold is a maximum, so the result does not depend on the order or the
 grouping of the batches, and a replayed batch (``foreachBatch`` is
 at-least-once) finds its versions already written and changes nothing.
-State is stored by hash bucket of the key, and a batch rewrites only the
-buckets its keys fall in. No
+Optionally the state is stored by hash bucket of the key, and a batch then
+rewrites only the buckets its keys fall in. No
 watermark is used: a watermark would drop exactly the late events that CDC
 must honour.
 
@@ -29,7 +29,6 @@ from tidewell.operators.tables import publish, publish_partitions
 
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -45,12 +44,14 @@ def touched_buckets(batch: DataFrame, keys: Sequence[str], buckets: int) -> list
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str], sequence_by: str,
                 state_table: str, current_table: str, root: str, delete_when: Column | None = None,
                 truncate_when: Column | None = None, except_columns: Sequence[str] = (),
-                buckets: int = DEFAULT_BUCKETS) -> None:
+                buckets: int | None = None) -> None:
     """Fold one batch of change events into the state and republish the current rows.
 
-    State and current rows are stored by hash bucket of the key. A batch
-    reads and rewrites only the buckets its keys fall in (partition pruning
-    on the stored state), so its cost follows the batch, not the table. A
+    Without ``buckets`` the state and the current rows are rewritten whole
+    each batch. With ``buckets`` they are stored by hash bucket of the key
+    and a batch reads (by partition pruning) and rewrites only the buckets
+    its keys fall in; that pays when a batch touches far fewer keys than
+    there are buckets, as with frequent small triggers over a large state. A
     new truncate point touches every bucket.
     """
     keys = list(keys)
@@ -64,6 +65,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
         newest = batch.filter(is_truncate).agg(F.max(sequence_by)).first()[0]
         after = max(v for v in (before, newest) if v is not None) if (before, newest) != (None, None) else None
         batch = batch.filter(~is_truncate)
+    point = F.lit(after) if after is not None else None
+    if not buckets:
+        state = spark.table(state_table) if has_state else None
+        new_state = cdc.merge_state(state, batch, keys, sequence_by, delete_when=delete_when,
+                                    except_columns=except_columns, truncate_point=point)
+        stored_state = publish(new_state, state_table, root, version=token)
+        publish(stored_state.filter(~F.col("_is_delete")).drop("_seq", "_is_delete"), current_table, root,
+                version=token)
+        _publish_point(spark, batch, sequence_by, after, point_table, root, token, truncate_when)
+        return
     touched = touched_buckets(batch, keys, buckets)
     if after is not None and after != before and has_state:
         # A new truncate point clears rows in every bucket.
@@ -72,7 +83,6 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
     state = None
     if has_state:
         state = spark.table(state_table).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    point = F.lit(after) if after is not None else None
     new_state = cdc.merge_state(state, batch, keys, sequence_by, delete_when=delete_when,
                                 except_columns=except_columns, truncate_point=point)
     new_state = new_state.withColumn(BUCKET, key_bucket(keys, buckets))
@@ -80,25 +90,30 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
     current = (stored_state.filter(F.col(BUCKET).isin(touched)).filter(~F.col("_is_delete"))
                .drop("_seq", "_is_delete"))
     publish_partitions(current, current_table, root, BUCKET, token, touched)
-    if truncate_when is not None:
-        # The truncate point is published last: a batch replayed after a failure
-        # still sees the old point and clears every bucket again.
-        kept_type = dict(batch.dtypes)[sequence_by]
-        points = spark.createDataFrame([(after,)], f"point {kept_type}")
-        publish(points, point_table, root, version=token)
+    _publish_point(spark, batch, sequence_by, after, point_table, root, token, truncate_when)
+
+
+def _publish_point(spark: SparkSession, batch: DataFrame, sequence_by: str, after, point_table: str, root: str,
+                   token: str, truncate_when: Column | None) -> None:
+    """Publish the truncate point last: a batch replayed after a failure still sees the old
+    point and clears the state again."""
+    if truncate_when is None:
+        return
+    kept_type = dict(batch.dtypes)[sequence_by]
+    publish(spark.createDataFrame([(after,)], f"point {kept_type}"), point_table, root, version=token)
 
 
 def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, state_table: str,
                          current_table: str, root: str, checkpoint: str, delete_when: Column | None = None,
                          truncate_when: Column | None = None, except_columns: Sequence[str] = (),
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, buckets: int | None = None) -> StreamingQuery:
     """Start the streaming application of a change feed (see the module notes)."""
     spark = changes.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, keys=keys, sequence_by=sequence_by, state_table=state_table,
                     current_table=current_table, root=root, delete_when=delete_when,
-                    truncate_when=truncate_when, except_columns=except_columns)
+                    truncate_when=truncate_when, except_columns=except_columns, buckets=buckets)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     if available_now:
@@ -109,7 +124,7 @@ def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by
 def apply_history_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str],
                         sequence_by: str, events_table: str, history_table: str, root: str,
                         delete_when: Column | None = None, except_columns: Sequence[str] = (),
-                        buckets: int = DEFAULT_BUCKETS) -> None:
+                        buckets: int = 16) -> None:
     """Fold one batch into the kept events and rebuild the history of the buckets it touches.
 
     The kept events are one row per (key, sequence value), reduced as in
@@ -141,14 +156,15 @@ def apply_history_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *,
 
 def history_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, events_table: str,
                    history_table: str, root: str, checkpoint: str, delete_when: Column | None = None,
-                   except_columns: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
+                   except_columns: Sequence[str] = (), available_now: bool = True,
+                   buckets: int = 16) -> StreamingQuery:
     """Keep the type 2 history of a change feed with a stream, batch by batch."""
     spark = changes.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
         apply_history_batch(spark, batch, batch_id, keys=keys, sequence_by=sequence_by, events_table=events_table,
                             history_table=history_table, root=root, delete_when=delete_when,
-                            except_columns=except_columns)
+                            except_columns=except_columns, buckets=buckets)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     if available_now:

@@ -88,3 +88,25 @@ def test_change_feed_one_event_per_file(spark, buckets):
     want = cdc.apply_changes(batch, "userId", "sequenceNum", delete_when=F.col("operation") == "DELETE",
                              except_columns=["operation"])
     assert rows_of(current) == rows_of(want)
+
+
+def test_merge_on_read_log_matches_batch(spark):
+    from tidewell.streaming.cdc import apply_changes_log_stream, compact_log, log_current, log_state
+    root = tempfile.mkdtemp(prefix="cdclog-")
+    landing, ck, log = (os.path.join(root, x) for x in ("in", "ck", "log"))
+    names = ["userId", "name", "city", "operation", "sequenceNum"]
+    rows = list(EXAMPLE) + [(None, None, None, "TRUNCATE", 1)]
+    for i, row in enumerate(reversed(rows)):
+        land(landing, f"e{i:02d}.json", [dict(zip(names, row))], i)
+    schema = "userId INT, name STRING, city STRING, operation STRING, sequenceNum INT"
+    stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=2)
+    kw = dict(keys=["userId"], sequence_by="sequenceNum", delete_when=F.col("operation") == "DELETE",
+              truncate_when=F.col("operation") == "TRUNCATE", except_columns=["operation"])
+    run_once(apply_changes_log_stream(stream, log_root=log, checkpoint=ck, **kw))
+    batch = spark.createDataFrame(rows, schema)
+    want = rows_of(cdc.apply_changes(batch, "userId", "sequenceNum", delete_when=kw["delete_when"],
+                                     truncate_when=kw["truncate_when"], except_columns=["operation"]))
+    assert rows_of(log_current(spark, log, ["userId"])) == want
+    compact_log(spark, log, ["userId"])
+    assert rows_of(log_current(spark, log, ["userId"])) == want
+    assert [r.userId for r in log_state(spark, log, ["userId"]).filter("_is_delete").collect()] == [123]

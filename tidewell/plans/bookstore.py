@@ -30,7 +30,7 @@ from tidewell.plans.books import FEED_ONLY, KEY, SEQUENCE, author_counts, is_del
 from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders, explode_items
 from tidewell.plans.sales import books_sales_view
 from tidewell.sources.files import path_exists
-from tidewell.streaming.cdc import apply_changes_stream, history_stream
+from tidewell.streaming.cdc import apply_changes_log_stream, apply_changes_stream, history_stream, log_current
 from tidewell.streaming.files import pinned_schema, stream_files
 from tidewell.streaming.sinks import append_to, run_once
 
@@ -160,6 +160,28 @@ def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: Struc
     return _finish(query, wait)
 
 
+def books_silver_merge_on_read(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """``books_silver`` from a merge-on-read change log, published once per run.
+
+    Micro-batches only append their winning events (no state is read or
+    rewritten while the stream runs); when the run has drained its input the
+    current books are folded from the log and published as ``books_silver``.
+    Same rows as :func:`books_silver_stream`, with write cost per micro-batch
+    that follows the batch instead of the table.
+    """
+    source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
+                          max_files_per_trigger=max_files_per_trigger)
+    query = apply_changes_log_stream(
+        typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, log_root=wh.path("books_log"),
+        checkpoint=wh.checkpoint("books_log"), delete_when=is_delete(),
+        except_columns=[c for c in FEED_ONLY if c != "batch_no"])
+    run_once(query)
+    last = query.lastProgress
+    token = f"run-{last['batchId'] if last else 0:06d}-{query.id}"
+    return publish(log_current(spark, wh.path("books_log"), [KEY]), wh.table("books_silver"), wh.root, version=token)
+
+
 def books_history_stream(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
                          max_files_per_trigger: int | None = None, wait: bool = True):
     """Stream ``books_bronze`` into the ``books_history`` type 2 table (late events rewrite their key only)."""

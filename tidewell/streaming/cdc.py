@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.operators import cdc
 from tidewell.operators.tables import publish, publish_partitions
+from tidewell.sources.files import path_exists
 
 
 BUCKET = "_bucket"
@@ -170,3 +171,91 @@ def history_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# ---------------------------------------------------------------- merge on read
+
+
+def append_batch_winners(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: Sequence[str],
+                         sequence_by: str, log_root: str, delete_when: Column | None = None,
+                         truncate_when: Column | None = None, except_columns: Sequence[str] = ()) -> None:
+    """Merge-on-read write: store only this batch's winning event per key, in the batch's own folder.
+
+    The micro-batch reads no state at all, so its cost follows the batch,
+    however large the state. A replayed batch overwrites its own folder with
+    the same rows. Truncate points go to a folder of their own.
+    """
+    if truncate_when is not None:
+        is_truncate = F.coalesce(truncate_when, F.lit(False))
+        (batch.filter(is_truncate).agg(F.max(sequence_by).alias("point")).filter("point IS NOT NULL")
+         .write.mode("overwrite").parquet(f"{log_root}/truncates/_batch={batch_id}"))
+        batch = batch.filter(~is_truncate)
+    winners = cdc.latest_events(batch, keys, sequence_by, delete_when=delete_when, except_columns=except_columns)
+    winners.write.mode("overwrite").parquet(f"{log_root}/winners/_batch={batch_id}")
+
+
+def _latest_base(spark: SparkSession, log_root: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{log_root}/base")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    done = [s.getPath().getName() for s in fs.listStatus(base)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(done, key=int) if done else None
+
+
+def log_state(spark: SparkSession, log_root: str, keys: Sequence[str]) -> DataFrame:
+    """State folded from the latest compacted base and the batch winners after it.
+
+    Winners at or before the base's batch are skipped by partition pruning;
+    reading them again would not change the result, because the fold is a
+    maximum.
+    """
+    keys = list(keys)
+    parts = []
+    base = _latest_base(spark, log_root)
+    winners = spark.read.parquet(f"{log_root}/winners")
+    if base is not None:
+        parts.append(spark.read.parquet(f"{log_root}/base/{base}"))
+        winners = winners.filter(F.col("_batch") > int(base))
+    parts.append(winners.drop("_batch"))
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    payload = [c for c in combined.columns if c not in set(keys) | {"_seq", "_is_delete"}]
+    folded = (combined.groupBy(*keys).agg(F.max(F.struct("_seq", "_is_delete", *payload)).alias("_w"))
+              .select(*keys, "_w._seq", "_w._is_delete", *[F.col(f"_w.{c}").alias(c) for c in payload]))
+    if path_exists(spark, f"{log_root}/truncates"):
+        point = spark.read.parquet(f"{log_root}/truncates").agg(F.max("point")).scalar()
+        folded = folded.filter(point.isNull() | (F.col("_seq") > point))
+    return folded
+
+
+def log_current(spark: SparkSession, log_root: str, keys: Sequence[str]) -> DataFrame:
+    """Current rows (type 1) of a merge-on-read change log."""
+    return log_state(spark, log_root, keys).filter(~F.col("_is_delete")).drop("_seq", "_is_delete")
+
+
+def compact_log(spark: SparkSession, log_root: str, keys: Sequence[str]) -> str:
+    """Fold the log into a new base named by the last batch it covers; later reads start there."""
+    batches = spark.read.parquet(f"{log_root}/winners").agg(F.max("_batch")).first()[0]
+    target = f"{log_root}/base/{int(batches)}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        log_state(spark, log_root, keys).write.mode("overwrite").parquet(target)
+    return target
+
+
+def apply_changes_log_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, log_root: str,
+                             checkpoint: str, delete_when: Column | None = None,
+                             truncate_when: Column | None = None, except_columns: Sequence[str] = (),
+                             available_now: bool = True) -> StreamingQuery:
+    """Start a merge-on-read change stream (see :func:`append_batch_winners`)."""
+    spark = changes.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_batch_winners(spark, batch, batch_id, keys=keys, sequence_by=sequence_by, log_root=log_root,
+                             delete_when=delete_when, truncate_when=truncate_when, except_columns=except_columns)
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -36,8 +36,6 @@ from tidewell.streaming.sinks import append_to, run_once
 
 CUSTOMERS_SCHEMA = "customer_id BIGINT, email STRING, profile STRING, updated TIMESTAMP"
 ITEMS_TYPE = "array<struct<book_id:string,quantity:int,subtotal:double>>"
-# Timestamps in JSON text keep all six fractional digits and the zone.
-JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 @dataclass(frozen=True)
@@ -90,9 +88,17 @@ def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_fi
 
 
 def refresh_customers(spark: SparkSession, landing: str, wh: Warehouse, version: str | None = None) -> DataFrame:
-    """Rebuild the customers lookup from its JSON files and replace the table in one step."""
-    customers = spark.read.schema(CUSTOMERS_SCHEMA).json(landing)
-    return publish(customers, wh.table("customers"), wh.root, version=version)
+    """Rebuild the customers lookup from its JSON files and replace the table in one step.
+
+    The enrichment columns (names and country, parsed from the profile JSON)
+    are published beside it as ``customers_enrichment``, so the order stream
+    joins a narrow, already-parsed table instead of parsing every profile in
+    every micro-batch.
+    """
+    customers = publish(spark.read.schema(CUSTOMERS_SCHEMA).json(landing), wh.table("customers"), wh.root,
+                        version=version)
+    publish(customer_lookup(customers), wh.table("customers_enrichment"), wh.root, version=version)
+    return customers
 
 
 # ---------------------------------------------------------------- silver
@@ -119,7 +125,7 @@ def clean_orders_stream(spark: SparkSession, wh: Warehouse, raw_schema: StructTy
 
     def step(batch: DataFrame, batch_id: int) -> None:
         checked, observation = expect(typed_orders(batch), [VALID_ORDER_NUMBER], f"orders_cleaned_{batch_id}")
-        lookup = customer_lookup(spark.table(wh.table("customers")))
+        lookup = spark.table(wh.table("customers_enrichment"))
         enrich_orders(checked, lookup).write.mode("overwrite").parquet(
             f"{wh.path('orders_cleaned')}/batch_id={batch_id}")
         m = observation.get

@@ -75,3 +75,14 @@ def test_zorder_files_cover_narrow_ranges(spark, medium):
     span = ids[1] - ids[0]
     narrow = [r for r in per_file if (r.hi - r.lo) < span * 0.75]
     assert len(narrow) >= 4
+
+
+def test_zorder_filters_touch_few_files(spark, medium):
+    df = devices.devices_zorder(spark, medium, num_files=8)
+    files = F.col("_metadata.file_path")
+    some_device = df.select(F.min("device_id")).first()[0]
+    one_device = df.filter(F.col("device_id") == some_device).select(files).distinct().count()
+    day = df.select(F.to_date(F.min("reading_time"))).first()[0]
+    one_day = df.filter(F.to_date("reading_time") == F.lit(day)).select(files).distinct().count()
+    assert one_device <= 2
+    assert one_day <= 4

@@ -75,3 +75,14 @@ def progress_frame(spark: SparkSession, query: StreamingQuery) -> DataFrame:
         duration = (p["durationMs"] if isinstance(p, dict) else p.durationMs).get("triggerExecution", 0)
         rows.append((int(batch), n, int(duration), active))
     return spark.createDataFrame(rows, "batch_id BIGINT, num_input_rows BIGINT, duration_ms BIGINT, is_active BOOLEAN")
+
+
+def observed_total(query: StreamingQuery, observation: str, metric: str) -> int:
+    """Sum of a metric observed with ``DataFrame.observe`` over the query's recent micro-batches."""
+    total = 0
+    for p in query.recentProgress:
+        metrics = p.get("observedMetrics", {}) if isinstance(p, dict) else (p.observedMetrics or {})
+        row = metrics.get(observation)
+        if row is not None:
+            total += int(row[metric] if not hasattr(row, "asDict") else row.asDict()[metric])
+    return total

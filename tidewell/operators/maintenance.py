@@ -55,15 +55,23 @@ def compact(spark: SparkSession, table: str, root: str, target_file_bytes: int =
     """
     token = f"compact-{uuid.uuid4().hex[:12]}"
     path = version_path(root, table, token)
-    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
-    saved = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_file_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(target_file_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        # Otherwise Spark caps a read split at the table size divided by the cores.
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         spark.table(table).write.parquet(path)
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     return publish(spark.read.parquet(path), table, root, version=token)
 
 

@@ -147,3 +147,35 @@ def test_schema_is_pinned_and_widening_rejects_type_changes(spark):
     assert load_schema(spark, loc) == wider
     with pytest.raises(TypeError, match="changes type"):
         widen_schema(spark, loc, StructType([StructField("id", StringType())]))
+
+
+def test_failing_update_publishes_nothing_of_its_file(spark):
+    from tidewell.plans.orders import apply_updates_under_rule
+    feed = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (None, 1), (5, 2)], "order_id BIGINT, batch_no INT")
+    target = os.path.join(tempfile.mkdtemp(prefix="fail-"), "t")
+    failed, published = apply_updates_under_rule(feed, Expectation("has_id", "order_id IS NOT NULL", "fail"), target)
+    assert (failed, published) == (1, 2)
+    assert sorted(r.order_id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_csv_stream_stops_on_a_type_conflict(spark, landing):
+    from tidewell.streaming.files import save_schema
+    root = tempfile.mkdtemp(prefix="csvstream-")
+    checkpoint = os.path.join(root, "ck")
+    # A schema saved by an earlier run that typed sale_id as text.
+    save_schema(spark, StructType([StructField("sale_id", StringType())]), checkpoint + "_schema")
+    with pytest.raises(Exception, match="changes type"):
+        receipts.receipts_csv_stream(spark, landing, os.path.join(root, "t"), checkpoint)
+
+
+def test_csv_stream_widens_between_runs(spark, landing):
+    root = tempfile.mkdtemp(prefix="csvstream-")
+    target, checkpoint = os.path.join(root, "t"), os.path.join(root, "ck")
+    receipts.receipts_csv_stream(spark, landing, target, checkpoint)
+    assert "channel" not in receipts.read_receipts_stream_table(spark, target).columns
+    write(landing, "csv/c.csv", NEW, 1_780_000_000)
+    receipts.receipts_csv_stream(spark, landing, target, checkpoint)
+    table = receipts.read_receipts_stream_table(spark, target)
+    assert table.count() == 8
+    assert table.filter("channel IS NOT NULL").count() == 2
+    assert load_schema(spark, checkpoint + "_schema").fieldNames()[-2:] == ["channel", "discount"]

@@ -184,19 +184,14 @@ def orders_violation_counts(spark: SparkSession, root: str) -> DataFrame:
     return violation_counts(read_table(spark, root, "order_feed"), REPORT_RULES)
 
 
-def orders_expect_fail(spark: SparkSession, root: str) -> DataFrame:
-    """Process the landing files in order under a failing order-number rule.
+def apply_updates_under_rule(feed: DataFrame, rule: Expectation, target: str) -> tuple[int | None, int]:
+    """Append each landing file of ``feed`` to ``target`` in ``batch_no`` order, one update per file.
 
-    Each file is one update that appends to the target only if no row breaks
-    the rule; the first failing update raises an error naming the rule and
-    stops the run. The output says which file failed and how many rows the
-    earlier updates published.
+    An update whose rows break a ``fail`` rule raises inside its write job,
+    so nothing of that file is committed; the run stops there. Returns the
+    failing ``batch_no`` (or None) and the number of rows published before it.
     """
-    feed = read_table(spark, root, "order_feed")
-    rule = Expectation("valid_order_number", "order_id IS NOT NULL", "fail")
-    target = workspace(spark, "orders-expect-fail")
     batches = [r.batch_no for r in feed.select("batch_no").distinct().orderBy("batch_no").collect()]
-    failed = None
     published = 0
     for b in batches:
         out, observation = expect(feed.filter(F.col("batch_no") == b), [rule], f"update_{b}")
@@ -205,9 +200,22 @@ def orders_expect_fail(spark: SparkSession, root: str) -> DataFrame:
         except Exception as err:
             if rule.name not in str(err):
                 raise
-            failed = b
-            break
+            return b, published
         published += int(observation.get["rows"])
+    return None, published
+
+
+def orders_expect_fail(spark: SparkSession, root: str) -> DataFrame:
+    """Process the landing files in order under a failing order-number rule.
+
+    Each file is one update that appends to the target only if no row breaks
+    the rule; the first failing update raises an error naming the rule and
+    stops the run. The output says which file failed and how many rows the
+    earlier updates published.
+    """
+    rule = Expectation("valid_order_number", "order_id IS NOT NULL", "fail")
+    failed, published = apply_updates_under_rule(read_table(spark, root, "order_feed"), rule,
+                                                 workspace(spark, "orders-expect-fail"))
     return spark.createDataFrame([(rule.name, failed, published)],
                                  "rule STRING, failed_batch INT, published_rows BIGINT")
 

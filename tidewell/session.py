@@ -23,7 +23,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with the settings the library's jobs assume.
 
     UTC session time, adaptive execution with skew-join splitting and
-    partition coalescing, and no web UI. ``conf`` adds or overrides settings.
+    partition coalescing, and no web UI. ``conf`` adds or overrides
+    settings; a double underscore in a keyword stands for a dot, so
+    ``spark__checkpoint__dir="/shared/ck"`` sets ``spark.checkpoint.dir``.
     """
     builder = (
         SparkSession.builder.master(master)

@@ -179,3 +179,15 @@ def test_csv_stream_widens_between_runs(spark, landing):
     assert table.count() == 8
     assert table.filter("channel IS NOT NULL").count() == 2
     assert load_schema(spark, checkpoint + "_schema").fieldNames()[-2:] == ["channel", "discount"]
+
+
+def test_crash_between_write_and_switch_is_finished_by_a_rerun(spark):
+    from tidewell.operators.tables import version_path
+    ws = workspace(spark, "crash-test")
+    db = run_database(spark, ws, "k")
+    publish(spark.range(3), f"{db}.t", ws, version="v1")
+    # A job that wrote version v2 and died before switching the table to it.
+    spark.range(7).write.parquet(version_path(ws, f"{db}.t", "v2"))
+    assert spark.table(f"{db}.t").count() == 3
+    # The rerun finds the finished folder and switches to it without rewriting it.
+    assert publish(spark.range(100), f"{db}.t", ws, version="v2").count() == 7

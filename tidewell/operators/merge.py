@@ -39,9 +39,15 @@ def _keys(on: str | Sequence[str]) -> list[str]:
 
 
 def check_single_match(target: DataFrame, source: DataFrame, on: str | Sequence[str]) -> None:
-    """Fail when a target row would be matched by more than one source row."""
+    """Fail when a target row would be matched by more than one source row.
+
+    The source is checked first; the target's keys are read only when the
+    source repeats a key, which a well-formed update file never does.
+    """
     keys = _keys(on)
     repeated = source.groupBy(*keys).count().filter("count > 1").drop("count")
+    if not repeated.limit(1).collect():
+        return
     clash = repeated.join(target.select(*keys), keys, "left_semi").limit(1).collect()
     if clash:
         raise AmbiguousMergeError(f"several source rows match the target row with key {clash[0].asDict()}")

@@ -6,10 +6,10 @@ estimate a pair's similarity by counting bits, and pairs that may be similar
 enough are confirmed on their full sets.
 
 Buckets of any size are handled without listing their pairs. Documents with
-equal sets are one. First each document is compared with one random member of
-each of its buckets, which joins nearly all of any group of copies. Then only
-documents of one bucket that are still apart are compared, all of them, in
-blocks.
+equal sets are one. In a few turns, each document is compared with one member of
+each of its buckets that it is not yet connected with, which joins nearly all of
+any group of copies. Then the documents of one bucket that are still apart are
+compared, all of them, in blocks; only pairs that are similar leave a block.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ BITS = 2
 SIGNATURE_WORDS = MINIMA * BITS // 64
 #: Pairs whose estimated similarity falls short by more are not confirmed: over five standard errors.
 MARGIN = 0.2
+#: Turns in which documents are compared with one member of each bucket, before all that are still apart are.
+TURNS = 3
 #: Documents of one bucket are compared in blocks of about this many.
 BLOCK = 1024
 BYTES_AT_ONCE = 1 << 20
@@ -170,11 +172,47 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return settle(side("a").join(if_small(pairs), "a").join(side("b"), "b").filter(similar("set_a", "set_b")).select("a", "b"), "links")
 
 
+def likely_links(buckets: DataFrame, signed: DataFrame, percent: int, turn: int) -> DataFrame:
+    """For each document at most one pair (a, b) with the centre of one of its buckets, in another component.
+
+    The first turn's centres are the smallest doc_ids, later ones are drawn
+    anew each turn. Of centres that are surely similar enough the smallest
+    doc_id is taken, so that a group gathers around few of its members.
+    """
+    draw = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "key", F.lit(turn))
+    centres = settle(buckets.groupBy("key").agg(F.min_by(F.struct("doc_id", "component"), draw).alias("centre")), "centres")
+    side = lambda c: signed.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("signature").alias(f"s_{c}"))
+    sure = F.col("estimate") >= percent / 100 + MARGIN / 4
+    return (buckets.join(centres, "key").filter("component <> centre.component")
+            .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct()
+            .join(side("a"), "a").join(side("b"), "b")
+            .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .withColumn("estimate", similarity(F.col("s_a"), F.col("s_b"))).filter(F.col("estimate") >= percent / 100 - MARGIN)
+            .groupBy("a").agg(F.max_by("b", F.struct(sure, F.when(sure, -F.col("b")), "estimate", "b")).alias("b")))
+
+
+def still_apart(buckets: DataFrame, parts: DataFrame) -> DataFrame:
+    """The buckets that hold documents of more than one component."""
+    placed = settle(buckets.select("key", "n", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    return settle(placed.join(settle(apart.select("key"), "apart"), "key"), "placed")
+
+
+@F.pandas_udf("binary")
+def shortened(shingles: pd.Series) -> pd.Series:
+    """The lower halves of packed shingle hashes, in order."""
+    return shingles.map(lambda s: np.sort(np.frombuffer(s, np.uint64).astype(np.uint32)).tobytes())
+
+
 def pairs_apart(buckets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one bucket in different components that may be similar enough.
+    """All pairs of one bucket in different components whose shortened sets are similar enough.
 
-    ``buckets`` has key, n (rows of the key), doc_id, component, n_shingles
-    and signature. Each row goes to one task per pair of blocks it is part of.
+    ``buckets`` has key, n (rows of the key), doc_id, component, n_shingles,
+    signature, keys and shortened shingles. Each row goes to one task per pair
+    of blocks it is part of. A pair with several common buckets is compared in
+    the first of them. Shortened hashes can only add to what two sets share,
+    so no similar pair is missed.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -186,7 +224,9 @@ def pairs_apart(buckets: DataFrame, percent: int) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, part, sizes = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        signs = np.stack(group["signature"].to_numpy()).view(np.uint64)
+        signs, keys = (np.stack(group[c].to_numpy()) for c in ("signature", "keys"))
+        signs, band = signs.view(np.uint64), int(np.argmax(keys[0] == group["key"].iloc[0]))
+        sets = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
         found = []
         for i in range(len(ids) - 1):
             rest = np.flatnonzero((part[i + 1:] != part[i]) & (100 * np.minimum(sizes[i + 1:], sizes[i])
@@ -194,8 +234,12 @@ def pairs_apart(buckets: DataFrame, percent: int) -> DataFrame:
             x = signs[rest] ^ signs[i]
             differ = np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)).sum(axis=1)
             near = rest[1 - differ / MINIMA / (1 - 0.5 ** BITS) >= least]
-            found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
-        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["a", "b"])
+            near = near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]
+            for j in near.tolist():
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     def in_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -209,7 +253,7 @@ def pairs_apart(buckets: DataFrame, percent: int) -> DataFrame:
         if held is not None:
             yield compare(held)
 
-    return (dealt.select(*order, "doc_id", "component", "n_shingles", "signature").repartition(*order)
+    return (dealt.select(*order, "doc_id", "component", "n_shingles", "signature", "keys", "shingles").repartition(*order)
             .sortWithinPartitions(*order).mapInPandas(in_runs, "a long, b long").distinct())
 
 
@@ -228,28 +272,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     distinct = rows.filter("n_shingles > 0").join(if_small(settle(copies, "copies")), "doc_id", "left_anti")
 
     bands = distinct.select("doc_id", F.explode("keys").alias("key"))
-    shared = settle(bands.groupBy("key").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("centre"))
-                    .filter("n > 1"), "shared")
+    shared = settle(bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "shared")
     buckets = settle(bands.join(shared, "key"), "buckets")
     involved = settle(buckets.select("doc_id").distinct(), "involved")
-    signed = settle(distinct.select("doc_id", "n_shingles", "signature").join(if_small(involved), "doc_id"), "signed")
+    signed = settle(distinct.select("doc_id", "n_shingles", "signature", "keys").join(if_small(involved), "doc_id"), "signed")
     sets = settle(full_sets(docs.join(if_small(involved), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "full_sets")
 
-    side = lambda c: signed.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("signature").alias(f"s_{c}"))
-    likely = (buckets.filter("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-              .join(side("a"), "a").join(side("b"), "b")
-              .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-              .withColumn("estimate", similarity(F.col("s_a"), F.col("s_b"))).filter(F.col("estimate") >= percent / 100 - MARGIN)
-              .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-    links = confirmed(settle(likely, "likely"), sets, percent)
-    parts = components(links).withColumnRenamed("node", "doc_id")
-
-    placed = settle(buckets.select("key", "n", "doc_id").join(parts, "doc_id", "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most").select("key")
-    rest = placed.join(settle(apart, "apart"), "key").join(signed, "doc_id")
+    links = None
+    placed = buckets.withColumn("component", F.col("doc_id"))
+    for turn in range(TURNS):
+        new = confirmed(settle(likely_links(placed, signed, percent, turn), "likely"), sets, percent)
+        if new.isEmpty():
+            break
+        links = new if links is None else links.union(new)
+        placed = still_apart(buckets, components(links))
+    short = sets.select("doc_id", shortened("shingles").alias("shingles"))
+    rest = placed.join(signed, "doc_id").join(short, "doc_id")
     more = confirmed(settle(pairs_apart(rest, percent), "apart_pairs"), sets, percent)
-    parts = components(links.union(more))
+    parts = components(more if links is None else links.union(more))
 
     return (rows.select("doc_id", "n_shingles", "set_id").join(repeated, "set_id", "left")
             .withColumn("node", F.coalesce("first", "doc_id")).join(parts, "node", "left")

@@ -65,7 +65,7 @@ def robust_regions(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         region = settle(region, "regions")
         near = rows.join(region, "cell").withColumn("near", F.round(F.log1p(_distance()) * 100)).select("cell", "near", *VECTOR)
-        half = near.groupBy("cell").agg(F.percentile("near", F.lit(0.5)).alias("half"))
+        half = settle(near.groupBy("cell").agg(F.percentile("near", F.lit(0.5)).alias("half")), "halves")
         region = _spread(near.join(half, "cell").filter("near <= half"))
     region = settle(region, "regions")
     scale = rows.join(region, "cell").groupBy("cell").agg(

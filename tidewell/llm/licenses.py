@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_documents
+from tidewell.llm.common import if_small, read_documents
 
 #: Spellings that license texts use for one another.
 EQUIVALENT = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "organisation": "organization",
@@ -85,7 +85,7 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole = F.array(entry("document", F.sha2(canonical(F.col("text")), 256)))
     lines = F.transform(F.array_distinct(line(F.col("text"))), lambda d: entry("line", d))
     return (docs.select("doc_id", F.explode(F.concat(whole, lines)).alias("found")).select("doc_id", "found.*")
-            .join(known, "digest").select("doc_id", "license_id", "scope", "digest"))
+            .join(if_small(known), "digest").select("doc_id", "license_id", "scope", "digest"))
 
 
 def documents_licensed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_documents, settle
+from tidewell.llm.common import if_small, read_documents, settle
 from tidewell.llm.components import components
 
 ROWS = 5
@@ -38,8 +38,6 @@ TURNS = 3
 #: Documents of one bucket are compared in blocks of about this many.
 BLOCK = 1024
 BYTES_AT_ONCE = 1 << 20
-#: Tables of identifiers up to this many rows (16 MB) are broadcast, larger ones shuffled.
-BROADCAST_ROWS = 1_000_000
 
 _draw = np.random.Generator(np.random.PCG64(7))
 BYTE_VALUES = _draw.integers(1, 1 << 63, 256, np.uint64)
@@ -143,11 +141,6 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return _texts(docs).mapInPandas(hashed, "doc_id long, shingles binary")
 
 
-def if_small(ids: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the table's rows, counted here, are few enough."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Estimated similarity of two signatures, corrected for low bits that agree by chance."""
     differ = F.lit(0)

@@ -48,7 +48,10 @@ DEFAULT_WEIGHTS = {"word": 1.0, "furniture word": -1.0, "tag": -0.1}
 
 
 class Block:
-    """Text between two block boundaries, with the tags read since the last one."""
+    """Text between two block boundaries, with the tags read since the last one.
+
+    ``furniture``: inside a menu, notice or the like; ``marked``: inside an article element.
+    """
 
     __slots__ = ("text", "furniture", "marked", "tags")
 
@@ -90,7 +93,7 @@ def blocks(html: str) -> Iterator[Block]:
         elif not token["attributes"].endswith("/"):
             names = {w.lower() for value in NAMES.findall(token["attributes"]) for w in WORDS.findall(value)}
             own = tag in FURNITURE or (tag == "header" and not marked) or (tag not in ARTICLE or marked) and bool(names & FURNITURE_NAMES)
-            open_tags.append((tag, furniture or own, (marked or tag in ARTICLE) and not own))
+            open_tags.append((tag, furniture or own, marked or (tag in ARTICLE and not own)))
         furniture, marked = open_tags[-1][1:] if open_tags else (False, False)
     parts.append(html[at:])
     yield flush()
@@ -102,6 +105,8 @@ def extract(html: str, weights: dict[str, float]) -> str:
     tag_weight = weights["tag"]
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(page):
+        if block.furniture and block.marked:  # an advert inside an article does not end it
+            continue
         total += sum(weights.get(t, tag_weight) for t in block.tags)
         if total <= 0:
             total, start = 0.0, i
@@ -128,7 +133,7 @@ def learn_weights(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[st
                 page = list(blocks(html))
                 if any(b.marked for b in page):
                     for b in page:
-                        (inside if b.marked else outside).update(t for t in b.tags if t in BLOCKS or t in ("a", "b", "i", "em", "span"))
+                        (inside if b.marked and not b.furniture else outside).update(t for t in b.tags if t in BLOCKS or t in ("a", "b", "i", "em", "span"))
         yield pd.DataFrame([(t, inside[t], outside[t]) for t in inside | outside], columns=["tag", "inside", "outside"])
 
     sample = pages.filter((F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0) & F.col("html").isNotNull()).select("html")

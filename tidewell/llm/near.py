@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tidewell.llm.common import if_small, read_documents, settle
 from tidewell.llm.components import components
@@ -192,7 +193,7 @@ def still_apart(buckets: DataFrame, parts: DataFrame) -> DataFrame:
     return settle(placed.join(settle(apart.select("key"), "apart"), "key"), "placed")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def shortened(shingles: pd.Series) -> pd.Series:
     """The lower halves of packed shingle hashes, in order."""
     return shingles.map(lambda s: np.sort(np.frombuffer(s, np.uint64).astype(np.uint32)).tobytes())

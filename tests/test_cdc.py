@@ -2,45 +2,46 @@
 out-of-order example: late updates and a late update after a delete."""
 
 import itertools
-import random
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewell.operators import cdc
 from tests.conftest import rows_of
 
+# Shelf places of invented books: a late update, one after a delete, and one with a newer follower.
 EXAMPLE = [
-    (124, "Raul", "Oaxaca", "INSERT", 1),
-    (123, "Isabel", "Monterrey", "INSERT", 1),
-    (125, "Mercedes", "Tijuana", "INSERT", 2),
-    (126, "Lily", "Cancun", "INSERT", 2),
-    (123, None, None, "DELETE", 6),
-    (125, "Mercedes", "Guadalajara", "UPDATE", 6),
-    (125, "Mercedes", "Mexicali", "UPDATE", 5),
-    (123, "Isabel", "Chihuahua", "UPDATE", 5),
+    (7, "Atlas", "hall", "INSERT", 10),
+    (8, "Bestiary", "cellar", "INSERT", 11),
+    (9, "Codex", "tower", "INSERT", 12),
+    (9, "Codex", "vault", "UPDATE", 30),
+    (9, "Codex", "attic", "UPDATE", 20),
+    (7, None, None, "DELETE", 40),
+    (7, "Atlas", "porch", "UPDATE", 25),
+    (10, "Diary", "study", "INSERT", 12),
 ]
-SCHEMA = "userId INT, name STRING, city STRING, operation STRING, sequenceNum INT"
+SCHEMA = "shelf_id INT, name STRING, place STRING, change STRING, moved_at INT"
 
 
 def apply(spark, rows, **kw):
     df = spark.createDataFrame(rows, SCHEMA)
-    return cdc.apply_changes(df, "userId", "sequenceNum", delete_when=F.col("operation") == "DELETE",
-                             except_columns=["operation"], **kw)
+    return cdc.apply_changes(df, "shelf_id", "moved_at", delete_when=F.col("change") == "DELETE",
+                             except_columns=["change"], **kw)
 
 
 def test_type1_example(spark):
     assert rows_of(apply(spark, EXAMPLE)) == [
-        (124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+        (10, "Diary", "study"), (8, "Bestiary", "cellar"), (9, "Codex", "vault")]
 
 
 def test_type1_one_event_per_batch(spark):
-    schema = "userId INT, _seq INT, _is_delete BOOLEAN, name STRING, city STRING"
+    schema = "shelf_id INT, _seq INT, _is_delete BOOLEAN, name STRING, place STRING"
     state = spark.createDataFrame([], schema)
     for row in EXAMPLE:
         batch = spark.createDataFrame([row], SCHEMA)
-        state = cdc.merge_state(state, batch, "userId", "sequenceNum",
-                                delete_when=F.col("operation") == "DELETE", except_columns=["operation"])
+        state = cdc.merge_state(state, batch, "shelf_id", "moved_at",
+                                delete_when=F.col("change") == "DELETE", except_columns=["change"])
         state = spark.createDataFrame(state.collect(), schema)
     current = state.filter("NOT _is_delete").drop("_seq", "_is_delete")
     assert rows_of(current) == rows_of(apply(spark, EXAMPLE))
@@ -48,38 +49,36 @@ def test_type1_one_event_per_batch(spark):
 
 def test_type2_example(spark):
     df = spark.createDataFrame(EXAMPLE, SCHEMA)
-    hist = cdc.scd2_history(df, "userId", "sequenceNum", delete_when=F.col("operation") == "DELETE",
-                            except_columns=["operation"])
-    got = rows_of(hist.select("userId", "city", cdc.START_AT, cdc.END_AT))
+    hist = cdc.scd2_history(df, "shelf_id", "moved_at", delete_when=F.col("change") == "DELETE",
+                            except_columns=["change"])
+    got = rows_of(hist.select("shelf_id", "place", cdc.START_AT, cdc.END_AT))
     assert got == sorted([
-        (123, "Monterrey", 1, 5), (123, "Chihuahua", 5, 6), (124, "Oaxaca", 1, None),
-        (125, "Tijuana", 2, 5), (125, "Mexicali", 5, 6), (125, "Guadalajara", 6, None),
-        (126, "Cancun", 2, None)], key=repr)
+        (7, "hall", 10, 25), (7, "porch", 25, 40), (8, "cellar", 11, None), (9, "tower", 12, 20), (9, "attic", 20, 30),
+        (9, "vault", 30, None), (10, "study", 12, None)], key=repr)
 
 
 def test_truncate_discards_earlier_events(spark):
-    rows = EXAMPLE + [(None, None, None, "TRUNCATE", 2)]
-    got = apply(spark, rows, truncate_when=F.col("operation") == "TRUNCATE")
-    assert rows_of(got) == [(125, "Mercedes", "Guadalajara")]
+    rows = EXAMPLE + [(None, None, None, "TRUNCATE", 12)]
+    got = apply(spark, rows, truncate_when=F.col("change") == "TRUNCATE")
+    assert rows_of(got) == [(9, "Codex", "vault")]
 
 
 def test_null_sequence_is_an_error(spark):
     import pytest
     with pytest.raises(Exception, match="NULL key or sequence"):
-        apply(spark, EXAMPLE + [(127, "X", "Y", "INSERT", None)]).collect()
+        apply(spark, EXAMPLE + [(11, "X", "Y", "INSERT", None)]).collect()
 
 
-def test_lead_across_partitions_matches_window(spark):
-    # One hot key with most rows plus many small keys, so the range partitions
-    # cut through the hot key.
-    rng = random.Random(7)
-    rows = [(0, t) for t in rng.sample(range(100000), 3000)]
-    rows += [(k, t) for k in range(1, 200) for t in rng.sample(range(1000), 3)]
-    df = spark.createDataFrame(rows, "k INT, t INT")
-    got = cdc.next_in_sequence(df, ["k"], "t", "nxt", num_partitions=16)
-    from pyspark.sql import Window
-    want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t")))
-    assert rows_of(got) == rows_of(want)
+def test_next_in_sequence_matches_a_window(spark, tmp_path):
+    """One hot key, a payload column and enough rows that nothing is sampled or cached whole."""
+    rows = (spark.range(300_000).select((F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)).alias("k"),
+                                        F.col("id").cast("string").alias("payload"), (F.xxhash64("id") % 10_000_000).alias("t"))
+            .dropDuplicates(["k", "t"]))
+    rows.write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    got = cdc.next_in_sequence(rows, ["k"], "t", "after", width=250_000.0)
+    want = rows.withColumn("after", F.lead("t").over(Window.partitionBy("k").orderBy("t")))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 events = st.lists(
@@ -96,10 +95,10 @@ def test_type1_ignores_order_batching_and_replay(spark, rows, rnd):
     rnd.shuffle(shuffled)
     replayed = shuffled + shuffled[: len(shuffled) // 2]
     assert rows_of(apply(spark, replayed)) == want
-    schema = "userId INT, _seq INT, _is_delete BOOLEAN, name STRING, city STRING"
+    schema = "shelf_id INT, _seq INT, _is_delete BOOLEAN, name STRING, place STRING"
     state = spark.createDataFrame([], schema)
     for chunk in itertools.batched(replayed, 7):
         batch = spark.createDataFrame(list(chunk), SCHEMA)
-        state = cdc.merge_state(state, batch, "userId", "sequenceNum",
-                                delete_when=F.col("operation") == "DELETE", except_columns=["operation"])
+        state = cdc.merge_state(state, batch, "shelf_id", "moved_at",
+                                delete_when=F.col("change") == "DELETE", except_columns=["change"])
     assert rows_of(state.filter("NOT _is_delete").drop("_seq", "_is_delete")) == want

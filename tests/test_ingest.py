@@ -191,3 +191,23 @@ def test_crash_between_write_and_switch_is_finished_by_a_rerun(spark):
     assert spark.table(f"{db}.t").count() == 3
     # The rerun finds the finished folder and switches to it without rewriting it.
     assert publish(spark.range(100), f"{db}.t", ws, version="v2").count() == 7
+
+
+def test_loads_keep_unknown_columns_and_read_spaced_names_once(spark, tmp_path):
+    """Receipt files made up here: a name with a space and a plus sign, a column no receipt had before."""
+    landing, target = tmp_path / "landing", f"{tmp_path}/target"
+    landing.mkdir()
+    header = "sale_id,book_id,customer_id,quantity,sale_date"
+    (landing / "till 1+2.csv").write_text(f"{header}\n1,B1,5,2,2026-01-01 10:00:00\n")
+    assert receipts.receipts_copy_into(spark, str(landing), target)["rows"] == 1
+    assert receipts.receipts_copy_into(spark, str(landing), target)["rows"] == 0
+    (landing / "later.csv").write_text(f"{header},coupon\n2,B1,5,2,2026-01-01 10:00:00,SPRING\n")
+    receipts.receipts_copy_into(spark, str(landing), target)
+    table = receipts.receipts_table(spark, target)
+    assert rows_of(table.select("sale_id", "coupon")) == [(1, None), (2, "SPRING")]
+    # A load that wrote its rows and died before it was logged keeps them.
+    spark.read.parquet(f"{target}/_load_id=3").withColumn("sale_id", F.lit(9).cast("bigint")).withColumn(
+        "_source_file", F.lit("unlogged.csv")).write.parquet(f"{target}/_load_id=4")
+    (landing / "last.csv").write_text(f"{header}\n3,B1,5,2,2026-01-01 10:00:00\n")
+    assert receipts.receipts_copy_into(spark, str(landing), target)["load_seq"] == 5
+    assert [r[0] for r in rows_of(receipts.receipts_table(spark, target).select("sale_id"))] == [1, 2, 3, 9]

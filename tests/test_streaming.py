@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidewell.plans import bookstore
 from tidewell.operators import cdc
 from tidewell.plans.catalog import sorted_stream_is_refused
 from tidewell.session import run_database, workspace
@@ -68,25 +69,25 @@ import pytest
 def test_change_feed_one_event_per_file(spark, buckets):
     root = tempfile.mkdtemp(prefix="cdcstream-")
     landing, ck = os.path.join(root, "in"), os.path.join(root, "ck")
-    names = ["userId", "name", "city", "operation", "sequenceNum"]
+    names = ["shelf_id", "name", "place", "change", "moved_at"]
     for i, row in enumerate(EXAMPLE):
         land(landing, f"e{i:02d}.json", [dict(zip(names, row))], i)
     ws = workspace(spark, "cdc-stream")
     db = run_database(spark, ws, "s")
-    schema = "userId INT, name STRING, city STRING, operation STRING, sequenceNum INT"
+    schema = "shelf_id INT, name STRING, place STRING, change STRING, moved_at INT"
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=3)
-    run_once(apply_changes_stream(stream, keys=["userId"], sequence_by="sequenceNum", state_table=f"{db}.state",
+    run_once(apply_changes_stream(stream, keys=["shelf_id"], sequence_by="moved_at", state_table=f"{db}.state",
                                   current_table=f"{db}.current", root=ws, checkpoint=ck,
-                                  delete_when=F.col("operation") == "DELETE", except_columns=["operation"],
+                                  delete_when=F.col("change") == "DELETE", except_columns=["change"],
                                   buckets=buckets))
     current = spark.table(f"{db}.current").drop("_bucket") if buckets else spark.table(f"{db}.current")
     assert rows_of(current) == [
-        (124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+        (10, "Diary", "study"), (8, "Bestiary", "cellar"), (9, "Codex", "vault")]
     tombstones = spark.table(f"{db}.state").filter("_is_delete").collect()
-    assert [(r.userId, r._seq) for r in tombstones] == [(123, 6)]
+    assert [(r.shelf_id, r._seq) for r in tombstones] == [(7, 40)]
     batch = spark.createDataFrame(EXAMPLE, schema)
-    want = cdc.apply_changes(batch, "userId", "sequenceNum", delete_when=F.col("operation") == "DELETE",
-                             except_columns=["operation"])
+    want = cdc.apply_changes(batch, "shelf_id", "moved_at", delete_when=F.col("change") == "DELETE",
+                             except_columns=["change"])
     assert rows_of(current) == rows_of(want)
 
 
@@ -94,19 +95,40 @@ def test_merge_on_read_log_matches_batch(spark):
     from tidewell.streaming.cdc import apply_changes_log_stream, compact_log, log_current, log_state
     root = tempfile.mkdtemp(prefix="cdclog-")
     landing, ck, log = (os.path.join(root, x) for x in ("in", "ck", "log"))
-    names = ["userId", "name", "city", "operation", "sequenceNum"]
+    names = ["shelf_id", "name", "place", "change", "moved_at"]
     rows = list(EXAMPLE) + [(None, None, None, "TRUNCATE", 1)]
     for i, row in enumerate(reversed(rows)):
         land(landing, f"e{i:02d}.json", [dict(zip(names, row))], i)
-    schema = "userId INT, name STRING, city STRING, operation STRING, sequenceNum INT"
+    schema = "shelf_id INT, name STRING, place STRING, change STRING, moved_at INT"
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=2)
-    kw = dict(keys=["userId"], sequence_by="sequenceNum", delete_when=F.col("operation") == "DELETE",
-              truncate_when=F.col("operation") == "TRUNCATE", except_columns=["operation"])
+    kw = dict(keys=["shelf_id"], sequence_by="moved_at", delete_when=F.col("change") == "DELETE",
+              truncate_when=F.col("change") == "TRUNCATE", except_columns=["change"])
     run_once(apply_changes_log_stream(stream, log_root=log, checkpoint=ck, **kw))
     batch = spark.createDataFrame(rows, schema)
-    want = rows_of(cdc.apply_changes(batch, "userId", "sequenceNum", delete_when=kw["delete_when"],
-                                     truncate_when=kw["truncate_when"], except_columns=["operation"]))
-    assert rows_of(log_current(spark, log, ["userId"])) == want
-    compact_log(spark, log, ["userId"])
-    assert rows_of(log_current(spark, log, ["userId"])) == want
-    assert [r.userId for r in log_state(spark, log, ["userId"]).filter("_is_delete").collect()] == [123]
+    want = rows_of(cdc.apply_changes(batch, "shelf_id", "moved_at", delete_when=kw["delete_when"],
+                                     truncate_when=kw["truncate_when"], except_columns=["change"]))
+    assert rows_of(log_current(spark, log, ["shelf_id"])) == want
+    compact_log(spark, log, ["shelf_id"])
+    assert rows_of(log_current(spark, log, ["shelf_id"])) == want
+    assert [r.shelf_id for r in log_state(spark, log, ["shelf_id"]).filter("_is_delete").collect()] == [7]
+
+
+def test_a_new_checkpoint_does_not_skip_batches(spark, tmp_path):
+    """A stream restarted on a fresh checkpoint numbers its batches from 0 again."""
+    ws = str(tmp_path)
+    db = run_database(spark, ws, "restart")
+    schema = "book STRING, title STRING, seen INT"
+    for turn, book in enumerate(("first", "second")):
+        spark.createDataFrame([(book, "t", 1)], schema).write.json(f"{ws}/in{turn}")
+        run_once(apply_changes_stream(stream_files(spark, f"{ws}/in{turn}", "json", schema), keys=["book"], sequence_by="seen",
+                                      state_table=f"{db}.state", current_table=f"{db}.current", root=ws, checkpoint=f"{ws}/ck{turn}"))
+    assert rows_of(spark.table(f"{db}.current").select("book")) == [("first",), ("second",)]
+
+
+def test_tied_changes_compare_title_before_author(spark):
+    bronze = spark.createDataFrame([("Z", "B1", 1, "c", "1.0", "UPDATE", "2026-01-01 00:00:00", "A"),
+                                    ("A", "B1", 1, "c", "1.0", "UPDATE", "2026-01-01 00:00:00", "Z")],
+                                   "author STRING, book_id STRING, batch_no INT, category STRING, price STRING, "
+                                   "row_status STRING, row_time STRING, title STRING")
+    won = cdc.apply_changes(bookstore.typed_book_changes(bronze), "book_id", "row_time", except_columns=["row_status", "batch_no"])
+    assert rows_of(won.select("title", "author")) == [("Z", "A")]

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
+#: Width of the slices a key's events are linked in: 30 days in seconds.
+SLICE = 30 * 86400.0
+
 
 def _as_list(value: str | Sequence[str]) -> list[str]:
     return [value] if isinstance(value, str) else list(value)
@@ -115,32 +118,28 @@ def merge_state(state: DataFrame | None, changes: DataFrame, keys: str | Sequenc
 
 
 def next_in_sequence(df: DataFrame, keys: Sequence[str], order_col: str, out_col: str,
-                     num_partitions: int | None = None) -> DataFrame:
+                     width: float = SLICE) -> DataFrame:
     """Add ``out_col``: the next ``order_col`` value of the same key, or NULL.
 
     This is ``lead(order_col)`` over ``keys``, planned so that a key with a
-    very large number of rows is spread over many tasks. Rows are range
-    partitioned on ``keys + order_col`` (the sort key includes the order
-    column, so one key can span several partitions), ``lead`` runs inside each
-    (partition, key) group, and the last row of a key in a partition takes its
-    successor from the first row of the next non-empty partition. That
-    boundary table has one row per partition, a size fixed by the plan.
+    very large number of rows is spread over many tasks. Each key is cut into
+    slices ``width`` wide (seconds for timestamps). ``lead`` runs inside each
+    slice, and the last row of a slice takes its successor from the first row
+    of the key's next slice, looked up in a table with one row per key and
+    slice. Slices depend on the values alone, so a recomputed task agrees
+    with every other one.
     """
     keys = list(keys)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, order_col).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        out_col, F.lead(order_col).over(Window.partitionBy("_part", *keys).orderBy(order_col)))
-    firsts = ranged.groupBy("_part").agg(F.min(F.struct(*keys, order_col)).alias("_first"))
-    # One row per partition: ordering it in one task is bounded by the partition count.
-    following = (firsts.withColumn("_next", F.lead("_first").over(Window.orderBy("_part")))
-                 .select("_part", "_next"))
-    joined = local.join(F.broadcast(following), "_part", "left")
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & (F.col(f"_next.{k}") == F.col(k))
-    fixed = F.when(F.col(out_col).isNull() & same_key, F.col(f"_next.{order_col}")).otherwise(F.col(out_col))
-    return joined.withColumn(out_col, fixed).drop("_part", "_next")
+    sliced = df.withColumn("_slice", F.floor(F.col(order_col).cast("double") / width))
+    local = sliced.withColumn(out_col, F.lead(order_col).over(Window.partitionBy(*keys, "_slice").orderBy(order_col)))
+    firsts = sliced.groupBy(*keys, "_slice").agg(F.min(order_col).alias("_first"))
+    following = firsts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("_slice").alias("_at"),
+                              F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_next"))
+    same = F.col("_slice").eqNullSafe(F.col("_at"))
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+    return (local.join(following, same, "left").withColumn(out_col, F.coalesce(out_col, "_next"))
+            .select(*df.columns, out_col))
 
 
 def scd2_history(changes: DataFrame, keys: str | Sequence[str], sequence_by: str, *,

@@ -125,13 +125,14 @@ def books_change_summary(spark: SparkSession, root: str) -> DataFrame:
                     "late"))
 
 
-def author_counts_per_refresh(spark: SparkSession, root: str) -> DataFrame:
+def author_counts_per_refresh(spark: SparkSession, root: str, refreshes: int = 10) -> DataFrame:
     """Per-author counts as they stood after each refresh (one refresh per ``batch_no``).
 
     Rather than re-running the feed once per refresh, each book's winning
     event is found per file, a running maximum over files gives its state
     after every refresh, and that state counts for every refresh until the
-    book's next change. The running window holds at most one row per file
+    book's next change. At least ``refreshes`` refreshes are reported, also
+    when the last of them brought no changes. The running window holds at most one row per file
     for a book, however hot the book is.
     """
     changes = read_table(spark, root, "book_changes")
@@ -141,7 +142,7 @@ def author_counts_per_refresh(spark: SparkSession, root: str) -> DataFrame:
     running = (per_file
                .withColumn("state", F.max("ev").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("until", F.lead("batch_no").over(w)))
-    last_refresh = changes.agg(F.max("batch_no")).scalar()
+    last_refresh = F.greatest(changes.agg(F.max("batch_no")).scalar(), F.lit(refreshes - 1))
     span = F.sequence(F.col("batch_no"), F.coalesce(F.col("until") - 1, last_refresh))
     return (running.filter(~F.col("state.deleted"))
             .select(F.explode(span).alias("refresh"), F.col("state.author").alias("author"))
@@ -211,7 +212,7 @@ GROUP BY n.batch_no
 """
 
 AUTHOR_COUNTS_PER_REFRESH_SQL = """
-WITH refreshes AS (SELECT DISTINCT batch_no AS refresh FROM book_changes),
+WITH refreshes AS (SELECT range AS refresh FROM range((SELECT greatest(max(batch_no), 9) + 1 FROM book_changes))),
 ranked AS (
   SELECT r.refresh, c.*, row_number() OVER (
     PARTITION BY r.refresh, c.book_id

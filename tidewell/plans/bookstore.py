@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tidewell.operators.quality import expect
 from tidewell.operators.tables import publish
-from tidewell.plans.books import FEED_ONLY, KEY, SEQUENCE, author_counts, is_delete
+from tidewell.plans.books import FEED_ONLY, KEY, PAYLOAD, SEQUENCE, author_counts, is_delete
 from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders, explode_items
 from tidewell.plans.sales import books_sales_view
 from tidewell.sources.files import path_exists
@@ -149,8 +149,13 @@ def read_quality_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def typed_book_changes(bronze: DataFrame) -> DataFrame:
-    """Bronze book changes with typed price and sequence (text would sort wrongly)."""
-    return (bronze.withColumn("price", F.col("price").cast("double"))
+    """Bronze book changes with typed price and sequence (text would sort wrongly).
+
+    Inferred JSON schemas list columns by name; tied events are compared
+    column by column, so title, author, category and price come first here.
+    """
+    ordered = [c for c in (KEY, *PAYLOAD) if c in bronze.columns]
+    return (bronze.select(*ordered, *[c for c in bronze.columns if c not in ordered]).withColumn("price", F.col("price").cast("double"))
             .withColumn(SEQUENCE, F.col(SEQUENCE).cast("timestamp")))
 
 

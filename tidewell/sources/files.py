@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def source_path() -> Column:
+    """Path of the file a row was read from, as listings spell it (the metadata column encodes spaces and the like)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def file_inventory(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``root``: path (relative to ``root``), size, time, format.
 
@@ -85,8 +90,8 @@ def text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.load(root)
-    path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(base), F.expr(f"substring(_metadata.file_path, {len(base) + 1})")).otherwise(path)
+    path = source_path()
+    rel = F.when(path.startswith(base), F.substr(path, F.lit(len(base) + 1))).otherwise(path)
     return lines.select(rel.alias("source_file"), F.col("value"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewell.operators import cdc
 from tidewell.operators.tables import publish, publish_partitions
 from tidewell.sources.files import path_exists
+from tidewell.streaming.sinks import batch_version
 
 
 BUCKET = "_bucket"
@@ -56,7 +57,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, keys: S
     new truncate point touches every bucket.
     """
     keys = list(keys)
-    token = f"batch-{batch_id:06d}"
+    token = batch_version(spark, batch_id)
     has_state = spark.catalog.tableExists(state_table)
     point_table = f"{state_table}_truncate"
     before = after = None
@@ -134,7 +135,7 @@ def apply_history_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *,
     are read, rebuilt and republished; the history of every other key keeps
     its files, so a late event rewrites the history of its own bucket only.
     """
-    token = f"batch-{batch_id:06d}"
+    token = batch_version(spark, batch_id)
     keys = list(keys)
     payload = [c for c in batch.columns if c not in set(keys) | {sequence_by} | set(except_columns)]
     touched = touched_buckets(batch, keys, buckets)

@@ -12,9 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewell.operators.tables import publish
 
 
+def batch_version(spark: SparkSession, batch_id: int) -> str:
+    """Name of a micro-batch's output: the query's id, which its checkpoint keeps, and the batch number.
+
+    A replayed batch has the same name; a query on a new checkpoint, whose
+    numbers start again at 0, does not repeat the names of the old one.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id:06d}"
+
+
+def keep_all_progress(spark: SparkSession) -> None:
+    """Let queries started from now on keep every progress report, not only the latest 100."""
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
+
+
 def append_to(df: DataFrame, path: str, checkpoint: str, *, query_name: str | None = None,
               processing_time: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch to the Parquet folder ``path`` (exactly once, through the sink's log)."""
+    keep_all_progress(df.sparkSession)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if query_name:
@@ -35,10 +50,11 @@ def publish_each_trigger(df: DataFrame, table: str, root: str, checkpoint: str,
     table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        published = publish(batch, table, root, version=f"batch-{batch_id:06d}")
+        published = publish(batch, table, root, version=batch_version(df.sparkSession, batch_id))
         if after_publish is not None:
             after_publish(published, batch_id)
 
+    keep_all_progress(df.sparkSession)
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     writer = _trigger(writer, processing_time, available_now)

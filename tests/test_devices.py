@@ -17,6 +17,7 @@ CASES = [
     (devices.devices_zorder, devices.DEVICES_ZORDER_SQL),
     (devices.device_samples_plus_one, devices.DEVICE_SAMPLES_PLUS_ONE_SQL),
     (devices.device_samples_relative, devices.DEVICE_SAMPLES_RELATIVE_SQL),
+    (devices.device_reading_series, devices.DEVICE_READING_SERIES_SQL),
     (devices.device_burst_totals, devices.DEVICE_BURST_TOTALS_SQL),
 ]
 

@@ -19,6 +19,7 @@ CASES = [
     (orders.orders_parquet_in_place, orders.ORDERS_PARQUET_IN_PLACE_SQL),
     (orders.orders_avro_round_trip, orders.ORDERS_ROUND_TRIP_SQL),
     (orders.orders_orc_round_trip, orders.ORDERS_ROUND_TRIP_SQL),
+    (sales.order_items_book_version, sales.ORDER_ITEMS_BOOK_VERSION_SQL),
     (sales.books_sales, sales.BOOKS_SALES_SQL),
     (sales.book_units_sold, sales.BOOK_UNITS_SOLD_SQL),
     (sales.author_revenue, sales.AUTHOR_REVENUE_SQL),

@@ -96,6 +96,23 @@ def devices_zorder(spark: SparkSession, root: str, num_files: int = 8) -> DataFr
                           ["device_id", "reading_time"], num_files=num_files)
 
 
+def device_reading_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per device one array of values and one of [humidity, value] readings, aligned over all batches.
+
+    Both have an element for every batch of the table, NULL where the device
+    has no reading, so array functions can compare devices place by place.
+    """
+    rows = read_table(spark, root, "device_readings")
+    batches = rows.select("batch_no").distinct().agg(F.array_sort(F.collect_list("batch_no"))).scalar()
+    reading = F.struct(F.col("value"), F.array(F.col("humidity").cast("double"), F.col("value")).alias("pair"))
+    per_batch = rows.groupBy(KEY, "batch_no").agg(F.max(reading).alias("reading"))
+    series = per_batch.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("batch_no", "reading"))).alias("by_batch"))
+    aligned = series.withColumn("batches", batches).withColumn(
+        "readings", F.transform("batches", lambda b: F.try_element_at("by_batch", b)))
+    return aligned.select(KEY, F.transform("readings", lambda r: r["value"]).alias("values"),
+                          F.transform("readings", lambda r: r["pair"]).alias("nested_values"))
+
+
 def device_samples_plus_one(spark: SparkSession, root: str) -> DataFrame:
     """Every raw sample plus one, array shape kept."""
     return read_table(spark, root, "device_readings").select(
@@ -177,3 +194,13 @@ def _merge_chain_sql(batches: tuple[int, ...] = (1, 2, 3, 4)) -> str:
 
 
 DEVICES_MERGE_ALL_BATCHES_SQL = _merge_chain_sql()
+
+DEVICE_READING_SERIES_SQL = """
+WITH grid AS (
+  SELECT device_id, batch_no FROM (SELECT DISTINCT device_id FROM device_readings), (SELECT DISTINCT batch_no FROM device_readings)
+)
+SELECT g.device_id, list(r.value ORDER BY g.batch_no) AS "values",
+       list(CASE WHEN r.device_id IS NOT NULL THEN [CAST(r.humidity AS DOUBLE), r.value] END ORDER BY g.batch_no) AS nested_values
+FROM grid g LEFT JOIN device_readings r ON r.device_id = g.device_id AND r.batch_no = g.batch_no
+GROUP BY g.device_id
+"""

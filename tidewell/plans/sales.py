@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.operators.cdc import END_AT, START_AT
 from tidewell.functions.time import utc_month_of_epoch
-from tidewell.plans.books import books_silver
+from tidewell.plans.books import BOOKS_SCD2_HISTORY_SQL, books_scd2_history, books_silver
 from tidewell.plans.orders import order_items
+from tidewell.sources.tables import read_table
 
 
 def books_sales_view(items: DataFrame, books: DataFrame) -> DataFrame:
@@ -107,3 +109,34 @@ FROM {_ITEMS} i JOIN {_SILVER} b USING (book_id) GROUP BY 1, 2
 SALES_PER_TITLE_SQL = f"""
 SELECT title, count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({BOOKS_SALES_SQL}) GROUP BY title
 """
+
+
+def order_items_book_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordered item with the version of its book that was current when the order was placed.
+
+    Items of unknown, deleted or not yet listed books keep NULLs. Versions of
+    a book never overlap, so the join on the book gives at most one row per
+    item, and a book in very many orders can be split over tasks.
+    """
+    items = (read_table(spark, root, "order_feed").filter("order_id IS NOT NULL")
+             .select("order_id", F.timestamp_seconds("order_timestamp").alias("order_time"), F.explode("books").alias("item"))
+             .select("order_id", "order_time", F.col("item.book_id").alias("book_id"),
+                     F.col("item.quantity").alias("item_quantity"), F.col("item.subtotal").alias("subtotal")))
+    versions = books_scd2_history(spark, root).select(
+        F.col("book_id").alias("_book"), "title", "author", "category", F.col("price").alias("list_price"),
+        F.col(START_AT).alias("version_start"), F.col(END_AT).alias("_until"))
+    current = ((F.col("book_id") == F.col("_book")) & (F.col("version_start") <= F.col("order_time"))
+               & (F.col("_until").isNull() | (F.col("order_time") < F.col("_until"))))
+    return items.join(versions, current, "left").drop("_book", "_until")
+
+
+ORDER_ITEMS_BOOK_VERSION_SQL = f"""
+WITH items AS (
+  SELECT order_id, make_timestamp(order_timestamp * 1000000) AS order_time, unnest(books) AS item
+  FROM order_feed WHERE order_id IS NOT NULL
+), versions AS ({BOOKS_SCD2_HISTORY_SQL})
+SELECT i.order_id, i.order_time, i.item.book_id, i.item.quantity AS item_quantity, i.item.subtotal,
+       v.title, v.author, v.category, v.price AS list_price, v."__START_AT" AS version_start
+FROM items i LEFT JOIN versions v ON v.book_id = i.item.book_id AND v."__START_AT" <= i.order_time
+ AND (v."__END_AT" IS NULL OR i.order_time < v."__END_AT")
+"""

@@ -100,6 +100,15 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert {r.doc_id for r in judged if r.kept} == set(range(400))
 
 
+def test_outliers_are_rejected_in_small_sources_and_languages(spark):
+    shout = lambda i: " ".join(w + "###" for w in prose(80, 1000 + i).split())
+    groups = [("en", "large")] * 400 + [("en", "small")] * 20 + [("fr", "large")] * 20 + [(None, None)]
+    rows = [(i, prose(80 + i % 50, i), *group) for i, group in enumerate(groups)]
+    rows += [(1000 + i, shout(i), *group) for i, group in enumerate([("en", "small"), ("fr", "large"), ("de", "only"), (None, None)])]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows) and {r.doc_id for r in judged if r.kept} == set(range(len(groups)))
+
+
 def test_classifier_learns_only_from_given_rows(spark):
     rows = [(i, prose(60, i) if i % 3 else " ".join(["SPAM!!"] * 60)) for i in range(200)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -4,7 +4,8 @@ The centre and spread of the transformed statistics are estimated for every
 language and source by the minimum covariance determinant: the half of the
 documents that lies closest together decides, found by repeated concentration
 steps, so junk cannot widen the region that judges it. A document outside it
-(by Mahalanobis distance) is rejected.
+(by Mahalanobis distance) is rejected. Small sources are judged by the region
+of their whole language, small languages by that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from tidewell.llm.textstats import GRID, VECTOR, squared_distance, with_counts,
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-#: Languages and sources with fewer documents are judged together, by language.
+#: Sound documents that a source or language needs for a region of its own.
 LEAST_GROUP = 200
+#: The cell that all documents belong to.
+CORPUS = 0
 STEPS = 4
 #: Smallest standard deviation taken for any statistic, in its own unit.
 LEAST_SPREAD = 0.05
@@ -69,29 +72,43 @@ def robust_regions(rows: DataFrame) -> DataFrame:
         region = _spread(near.join(half, "cell").filter("near <= half"))
     region = settle(region, "regions")
     scale = rows.join(region, "cell").groupBy("cell").agg(
-        F.greatest(F.lit(1.0), F.expm1(_percentile(_distance()) / 100) / CHI2_MEDIAN).alias("scale"), F.count("*").alias("n_cell"))
+        F.greatest(F.lit(1.0), F.expm1(_percentile(_distance()) / 100) / CHI2_MEDIAN).alias("scale"))
     return settle(region.join(scale, "cell"), "regions")
 
 
+def _cells(counted: DataFrame) -> DataFrame:
+    """By ``own`` (language and source): the ``cell`` that judges its documents and the cells whose regions it ``feeds``.
+
+    A region is estimated from all sound documents of its source, language or corpus, whichever cell judges them.
+    """
+    sized = settle(counted.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n")), "sources")
+    languages = settle(sized.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least")), "languages")
+    large, large_language = F.col("n") >= LEAST_GROUP, F.col("n_language") >= LEAST_GROUP
+    corpus = F.lit(CORPUS).cast("long")
+    any_small = not languages.filter(~large_language).isEmpty()
+    feeds = F.array(F.when(large, F.col("own")), F.when(large_language & (F.col("least") < LEAST_GROUP), F.col("language")),
+                    F.when(F.lit(any_small), corpus))
+    return settle(sized.join(languages, "language").select(
+        "own", F.when(large, F.col("own")).when(large_language, F.col("language")).otherwise(corpus).alias("cell"),
+        F.filter(feeds, lambda cell: cell.isNotNull()).alias("feeds")), "cells")
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, ``base_failed``, ``distance`` and ``kept`` for documents with doc_id, text, lang and source.
 
     A null text counts as empty and fails the word limit; null languages and
     sources are groups of their own. The regions are estimated from documents
-    that pass the fixed limits. Where a language has fewer than LEAST_GROUP of
-    them in all its small sources together, the fixed limits alone decide.
+    that pass the fixed limits, and every document is judged by one of them.
     """
     counted = settle(with_vector(with_counts(docs.select("doc_id", "text", "lang", "source"))).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) |
-        (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))), "counts")
-    sound = counted.filter("NOT base_failed")
-    large = (sound.groupBy(F.xxhash64("lang", "source", F.lit(1)).alias("own")).count()
-             .filter(F.col("count") >= LEAST_GROUP).select("own", F.lit(True).alias("large")))
-    celled = settle(counted.withColumn("own", F.xxhash64("lang", "source", F.lit(1))).join(large, "own", "left")
-                    .withColumn("cell", F.when(F.col("large"), F.col("own")).otherwise(F.xxhash64("lang"))).drop("own", "large"), "cells")
-    regions = robust_regions(celled.filter("NOT base_failed").select("cell", *VECTOR)).filter(F.col("n_cell") >= LEAST_GROUP)
+        (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+        .withColumns({"own": F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source")), "language": F.xxhash64("lang")})
+        .drop("lang", "source"), "counts")
+    celled = counted.join(_cells(counted), "own").drop("own", "language")
+    regions = robust_regions(settle(celled.filter("NOT base_failed").select(F.explode("feeds").alias("cell"), *VECTOR), "vectors"))
     return (celled.join(regions, "cell", "left").withColumn("distance", F.sqrt(_distance() / F.col("scale")))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"))
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -148,6 +149,17 @@ def test_licenses_are_found_whatever_their_spelling(spark):
     assert {tuple(r) for r in found} == {(0, "MIT", "document"), (1, "MIT", "line")}
 
 
+def test_entire_license_texts_are_found(spark):
+    texts = {file.stem: file.read_text() for file in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause_regents", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only",
+             "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    docs = [" ".join(texts[name].split(" ")).replace("\n", "\r\n") for name in names]
+    docs += ["BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].replace("1. ", "* ")
+             .replace("2. ", "* ").replace("3. ", "* "), texts["Apache-2.0"].split("END OF TERMS")[0]]
+    found = licenses.scan(made(spark, docs), licenses.known_digests(spark)).filter("scope = 'document'").select("doc_id", "license_id")
+    assert {tuple(r) for r in found.collect()} == set(enumerate([n.split("_")[0] for n in names] + ["BSD-3-Clause", "Apache-2.0"]))
+
+
 @pytest.fixture(scope="module")
 def tokenizer(spark):
     return bpe.default_tokenizer(spark)

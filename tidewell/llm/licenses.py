@@ -8,6 +8,9 @@ stated in a line of their own.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +41,15 @@ WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABL
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Known licenses: SPDX identifier and the text, or a notice that stands for it.
+#: Short licenses and notices that stand for a license: SPDX identifier and text. Longer texts are in ``license_texts``.
 KNOWN = [
     ("MIT", MIT), ("MIT", "MIT License\n\n" + MIT), ("MIT", "The MIT License (MIT)\n\n" + MIT),
     ("ISC", ISC), ("ISC", "ISC License\n\n" + ISC),
     *[(spdx, f"{verb} {name}.") for spdx, names in {
         "MIT": ("the MIT License",),
         "ISC": ("the ISC License",),
+        "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"),
+        "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"),
         "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
         "GPL-2.0-only": ("the GNU General Public License, version 2",),
         "GPL-3.0-only": ("the GNU General Public License, version 3",),
@@ -57,9 +62,34 @@ KNOWN = [
 ]
 
 
+#: Headings that short license texts are often given.
+HEADINGS = {"BSD-2-Clause": ("BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "The BSD 2-Clause License"),
+            "BSD-3-Clause": ("BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "The BSD 3-Clause License")}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_texts`` in their usual forms.
+
+    A file is named by its SPDX identifier, with ``_`` and a word for another
+    wording. Texts also count without the advice on use that follows their
+    terms; those with headings also without them and with bullets for numbers.
+    """
+    texts = []
+    for file in sorted(files("tidewell.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        spdx, text = file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")
+        forms = [text]
+        if end := re.search(r"END OF TERMS AND CONDITIONS", text):
+            forms += [text[:end.start()], text[:end.end()]]
+        if spdx in HEADINGS:
+            forms.append(re.sub(r"(?m)^\s*\d\.", "*", text))
+            forms += [f"{heading}\n\n{form}" for heading in HEADINGS[spdx] for form in forms]
+        texts += [(spdx, form) for form in forms]
+    return texts
+
+
 def canonical(text: Column) -> Column:
     """Lower case, no copyright lines, one spelling, and single spaces for punctuation and white space."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)(?! (?:notice|holder|owner)).*$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)(?! (?:notice|holder|owner)).*$|^\W*all rights reserved\W*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
@@ -68,7 +98,7 @@ def canonical(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """License identifier by digest; of two licenses with one canonical text the first identifier counts."""
-    texts = spark.createDataFrame(known or KNOWN, "license_id string, text string")
+    texts = spark.createDataFrame(known or KNOWN + full_texts(), "license_id string, text string")
     return texts.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
 
 

@@ -52,3 +52,15 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert got[1] == "Title & more\nFirst paragraph with words.\nUnclosed one.\nQuote\nEnd."
     assert (got[2], got[3], got[4], got[5]) == ("", "", "", "just text")
     assert got[7].count("a") == 20000
+
+
+MENU = "<nav><ul>" + "<li><a href=/>Menu</a></li>" * 30 + "</ul></nav>"
+WEIGHTS = {"word": 1.0, "furniture word": -1.0, "tag": -0.1, "li": -2.0, "ul": -2.0, "a": -2.0}
+
+
+@pytest.mark.parametrize("order", ["LPQ", "PQL", "PLQ"])
+def test_short_lists_and_links_stay_in_the_article(order):
+    parts = {"L": "<ul>" + "".join(f"<li><a href=/>item{i}</a></li>" for i in range(40)) + "</ul>", "P": "<p>Some words first.</p>", "Q": "<p>And a few more.</p>"}
+    text = {"L": "\n".join(f"item{i}" for i in range(40)), "P": "Some words first.", "Q": "And a few more."}
+    page = f"<body>{MENU}<article>{''.join(parts[o] for o in order)}</article>{MENU}</body>"
+    assert extraction.extract(page, WEIGHTS) == "\n".join(text[o] for o in order)

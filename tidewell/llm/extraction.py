@@ -100,14 +100,18 @@ def blocks(html: str) -> Iterator[Block]:
 
 
 def extract(html: str, weights: dict[str, float]) -> str:
-    """The text of the best-scoring run of blocks, one line per block, without furniture."""
+    """The text of the best-scoring run of blocks, one line per block, without furniture.
+
+    Tags inside a marked article cost nothing, so its lists and links never cut it.
+    """
     page = list(blocks(html))
     tag_weight = weights["tag"]
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(page):
         if block.furniture and block.marked:  # an advert inside an article does not end it
             continue
-        total += sum(weights.get(t, tag_weight) for t in block.tags)
+        if not block.marked:
+            total += sum(weights.get(t, tag_weight) for t in block.tags)
         if total <= 0:
             total, start = 0.0, i
         total += weights["furniture word" if block.furniture else "word"] * (block.text.count(" ") + 1 if block.text else 0)

@@ -64,3 +64,16 @@ def test_short_lists_and_links_stay_in_the_article(order):
     text = {"L": "\n".join(f"item{i}" for i in range(40)), "P": "Some words first.", "Q": "And a few more."}
     page = f"<body>{MENU}<article>{''.join(parts[o] for o in order)}</article>{MENU}</body>"
     assert extraction.extract(page, WEIGHTS) == "\n".join(text[o] for o in order)
+
+
+@pytest.mark.parametrize("mark", ["article", "main"])
+def test_sections_named_like_furniture_stay_in_the_article(mark):
+    page = f"""{MENU}<{mark}><p>Start.</p><section id="discussion"><p>We discuss <a href=/>it</a> here.</p></section><section id=related-work>Others did it.</section>
+        <div id="search"><p>How to search.</p></div><div class="relatedPosts">Read this too</div><div id="share"><a href=/>Send it</a> <a href=/>Print it</a></div>
+        <div class="ad">Buy now</div><p>End.</p></{mark}>{MENU}"""
+    assert extraction.extract(page, WEIGHTS) == "Start.\nWe discuss it here.\nOthers did it.\nHow to search.\nEnd."
+
+
+def test_self_closed_elements_hide_nothing():
+    page = """<p>One<svg/> two <svg width="1" /> three <svg class='x'/>four <svg a=b/>hidden</svg><svg><path d="M0"/>hidden</svg> five</p>"""
+    assert extraction.extract(page, WEIGHTS) == "One two three four five"

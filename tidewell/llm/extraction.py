@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|select|button|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|select|button|title)(?![^\s/>])"
+    r"(?:(?:/|(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=[\s\"']/))>|.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|<[!?][^>]*+>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 #: Elements that begin and end a block.
@@ -38,6 +39,12 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner
     complementary consent contentinfo cookie cookies disclaimer discussion disqus footer form login masthead menu modal nav
     navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion recommended
     related replies reviews search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Inside an article, where an id may name a topic, only these whole names are sure: any name, and a class or role.
+SURE_NAMES = frozenset("""ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-section
+    cookie-banner cookie-consent cookie-notice newsletter-signup related-articles related-content related-links related-posts
+    related-stories share-bar share-buttons share-links social-buttons social-links social-share sponsored-content""".split())
+SURE_ROLES = SURE_NAMES | frozenset("""ad ads advert advertisement adverts breadcrumb breadcrumbs comments contentinfo nav navigation
+    search share sharing sidebar social sponsored toolbar""".split())
 CONTAINERS = BLOCKS - {"body", "html", "p", "h1", "h2", "h3", "h4", "h5", "h6", "hr"}
 VOID = frozenset(("hr", "br", "img", "input", "link", "meta", "wbr", "area", "base", "col", "embed", "source", "track"))
 
@@ -50,53 +57,90 @@ DEFAULT_WEIGHTS = {"word": 1.0, "furniture word": -1.0, "tag": -0.1}
 class Block:
     """Text between two block boundaries, with the tags read since the last one.
 
-    ``furniture``: inside a menu, notice or the like; ``marked``: inside an article element.
+    ``furniture``: inside a menu, notice or the like; ``marked``: inside an article element;
+    ``linked``: characters inside links.
     """
 
-    __slots__ = ("text", "furniture", "marked", "tags")
+    __slots__ = ("text", "furniture", "marked", "tags", "linked")
 
-    def __init__(self, text: str, furniture: bool, marked: bool, tags: list[str]):
-        self.text, self.furniture, self.marked, self.tags = text, furniture, marked, tags
+    def __init__(self, text: str, furniture: bool, marked: bool, tags: list[str], linked: int):
+        self.text, self.furniture, self.marked, self.tags, self.linked = text, furniture, marked, tags, linked
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The page's blocks in order; unclosed and stray tags are tolerated."""
-    open_tags: list[tuple[str, bool, bool]] = []  # containers: name, furniture inside, article inside
+def _sure(names: list[tuple[str, str]]) -> bool:
+    """Whether one of the (attribute, value) pairs names furniture as a whole."""
+    return any("-".join(WORDS.findall(name)).lower() in (SURE_ROLES if attribute.lower() in ("class", "role") else SURE_NAMES)
+               for attribute, value in names for name in value.split())
+
+
+def _judge_links(part: list[Block]) -> None:
+    """Make a container's blocks furniture if most of their text is links."""
+    if 2 * sum(b.linked for b in part) > sum(len(b.text) for b in part):
+        for b in part:
+            b.furniture = True
+
+
+def blocks(html: str) -> list[Block]:
+    """The page's blocks in order; unclosed and stray tags are tolerated.
+
+    One word in a container's names makes it furniture outside articles.
+    Inside one it takes a whole name, or mostly links. Where a page has article
+    elements, a main element may hold more than the article.
+    """
+    page: list[Block] = []
+    # Containers: name, furniture inside, marked inside, article inside, first block if its links decide.
+    open_tags: list[tuple[str, bool, bool, bool, int | None]] = []
     parts: list[str] = []
     tags: list[str] = []
-    furniture = marked = False
-    at = 0
+    furniture = marked = article = in_link = False
+    linked = at = 0
+    surest = "article" if re.search(r"<article\b", html, re.I) else "main"
 
-    def flush() -> Block:
-        block = Block(" ".join(unescape("".join(parts)).split()), furniture, marked, tags.copy())
+    def flush() -> None:
+        nonlocal linked
+        page.append(Block(" ".join(unescape("".join(parts)).split()), furniture, marked, tags.copy(), linked))
         parts.clear()
         tags.clear()
-        return block
+        linked = 0
+
+    def close(depth: int) -> None:
+        for *_, first in open_tags[depth:]:
+            if first is not None:
+                _judge_links(page[first:])
+        del open_tags[depth:]
 
     for token in TOKEN.finditer(html):
         parts.append(html[at:token.start()])
+        if in_link:
+            linked += len(parts[-1].strip())
         at = token.end()
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()
         if tag == "br":
             parts.append("\n")
+        elif tag == "a":
+            in_link = not token["end"]
         if tag in BLOCKS:
-            yield flush()
+            flush()
         tags.append(tag)
         if tag not in CONTAINERS:
             continue
         if token["end"]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
-                del open_tags[depth:]
+                close(depth)
         elif not token["attributes"].endswith("/"):
-            names = {w.lower() for value in NAMES.findall(token["attributes"]) for w in WORDS.findall(value)}
-            own = tag in FURNITURE or (tag == "header" and not marked) or (tag not in ARTICLE or marked) and bool(names & FURNITURE_NAMES)
-            open_tags.append((tag, furniture or own, marked or (tag in ARTICLE and not own)))
-        furniture, marked = open_tags[-1][1:] if open_tags else (False, False)
+            names = [(attribute, value.strip("\"'")) for attribute, value in NAMES.findall(token["attributes"])]
+            named = (tag not in ARTICLE or marked) and any(w.lower() in FURNITURE_NAMES for _, value in names for w in WORDS.findall(value))
+            own = tag in FURNITURE or (tag == "header" and not marked) or named and (not article or _sure(names))
+            open_tags.append((tag, furniture or own, marked or (tag in ARTICLE and not own), article or (tag == surest and not own),
+                              len(page) if named and not own else None))
+        furniture, marked, article = open_tags[-1][1:4] if open_tags else (False, False, False)
     parts.append(html[at:])
-    yield flush()
+    flush()
+    close(0)
+    return page
 
 
 def extract(html: str, weights: dict[str, float]) -> str:
@@ -104,7 +148,7 @@ def extract(html: str, weights: dict[str, float]) -> str:
 
     Tags inside a marked article cost nothing, so its lists and links never cut it.
     """
-    page = list(blocks(html))
+    page = blocks(html)
     tag_weight = weights["tag"]
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(page):
@@ -134,7 +178,7 @@ def learn_weights(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[st
         inside, outside = Counter(), Counter()
         for batch in batches:
             for html in batch["html"]:
-                page = list(blocks(html))
+                page = blocks(html)
                 if any(b.marked for b in page):
                     for b in page:
                         (inside if b.marked and not b.furniture else outside).update(t for t in b.tags if t in BLOCKS or t in ("a", "b", "i", "em", "span"))

@@ -77,3 +77,24 @@ def test_sections_named_like_furniture_stay_in_the_article(mark):
 def test_self_closed_elements_hide_nothing():
     page = """<p>One<svg/> two <svg width="1" /> three <svg class='x'/>four <svg a=b/>hidden</svg><svg><path d="M0"/>hidden</svg> five</p>"""
     assert extraction.extract(page, WEIGHTS) == "One two three four five"
+
+
+@pytest.mark.parametrize("split_bytes", ["97", "134217728"])
+def test_archive_with_the_magic_in_urls(spark, tmp_path, split_bytes):
+    urls = ["http://x.example/a", "http://x.example/WARC/1.1", "http://x.example/WARC/1.0/WARC/1.x?q", "http://x.example/b"]
+    made = "".join(record(i, f"payload {i}").replace("Content-Length", f"WARC-Target-URI: {url}\r\nContent-Length", 1) for i, url in enumerate(urls))
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "part.txt").write_bytes(made.encode())
+    pages = spark.createDataFrame([(i, url, f"payload {i}") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    warc.write_archive(pages.coalesce(1), f"{tmp_path}/own")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        for archive in ("own", "other"):
+            read = warc.read_archive(spark, f"{tmp_path}/{archive}").collect()
+            assert {(r.page_id, r.payload_bytes, r.payload_digest) for r in read} == {
+                (i, 9, hashlib.sha256(f"payload {i}".encode()).hexdigest()) for i in range(len(urls))}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

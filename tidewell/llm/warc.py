@@ -16,11 +16,15 @@ from tidewell.llm.common import settle
 from tidewell.session import workspace
 
 MAGIC = "WARC/1."
+#: The magic inside a URL; an encoded dot means the same there.
+MAGIC_ENCODED = "WARC/1%2E"
 END = "\r\n\r\n"
 #: Payloads below this size are always stored whole.
 LEAST_REVISIT = 100
 #: Records that hold the magic are matched with their pieces by stretches of this many bytes.
 STRETCH = 1 << 16
+#: Pieces that start like a record but end inside its header.
+TORN_HEADER = "candidate AND NOT closed"
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
@@ -55,7 +59,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "),
             name("refers_to"))).otherwise(""),
         F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", ""),
+        F.lit("\r\nWARC-Target-URI: "), F.replace(
+            F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", ""), F.lit(MAGIC), F.lit(MAGIC_ENCODED)),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "))
     record = F.concat(header, F.octet_length("block").cast("string"), F.lit(END), F.col("block"))
@@ -66,6 +71,18 @@ def _field(name: str) -> Column:
     return F.regexp_extract("head", rf"(?i)\r\n{name}: *([^\r\n]*)", 1)
 
 
+def _header() -> dict[str, Column]:
+    """Fields of the record header in ``head``, and the bytes from its magic to the next record's."""
+    return {"declared": len(MAGIC) + F.octet_length("head") + 2 * len(END) + _field("Content-Length").try_cast("long"),
+            "type": _field("WARC-Type"), "page_id": F.regexp_extract(_field("WARC-Record-ID"), r"(-?\d+)>", 1),
+            "refers_to": F.regexp_extract(_field("WARC-Refers-To"), r"(-?\d+)>", 1),
+            "digest": F.regexp_extract(_field("WARC-Payload-Digest"), "sha256:(.*)", 1)}
+
+
+def _http_length(http: Column | str) -> Column:
+    return F.regexp_extract(http, r"Content-Length: *(\d+)", 1).try_cast("long")
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     """The pieces between magics, in file order by ``seq`` within a split."""
     return spark.read.option("lineSep", MAGIC).text(path).select(
@@ -73,6 +90,29 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"), F.octet_length("value").cast("long").alias("size"), "value")
 
 
+def _mended(spark: SparkSession, path: str, pieces: DataFrame) -> DataFrame:
+    """The pieces with the fields of torn headers read from all pieces up to the header's end.
+
+    Pieces belong to one header if equally many ends stand before them in the file.
+    """
+    place, ends = ["file", "split", "seq"], F.col("closed").cast("long")
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    before = (pieces.groupBy("file", "split").agg(F.sum(ends).alias("ends"))
+              .select("file", "split", F.coalesce(F.sum("ends").over(earlier(Window.partitionBy("file").orderBy("split"))), F.lit(0)).alias("before")))
+    within = F.coalesce(F.sum(ends).over(earlier(Window.partitionBy("file", "split").orderBy("seq"))), F.lit(0))
+    headers = pieces.join(before, ["file", "split"]).select(
+        *place, "size", (F.col("before") + within).alias("header"), F.expr(TORN_HEADER).alias("torn"))
+    needed = settle(headers.join(headers.filter("torn").select("file", "header").distinct(), ["file", "header"]), "headers")
+    parts = F.array_sort(F.collect_list(F.struct("split", "seq", "torn", F.substring_index("value", END, 1).alias("text"))))
+    from_part = F.slice("parts", F.col("at") + 1, F.size("parts"))
+    heads = (_scan(spark, path).join(needed, [*place, "size"]).groupBy("file", "header").agg(parts.alias("parts"))
+             .select("file", "parts", F.posexplode("parts").alias("at", "part")).filter("part.torn")
+             .select("file", "part.split", "part.seq", F.array_join(F.transform(from_part, lambda p: p["text"]), MAGIC).alias("head")))
+    fields = settle(heads.select(*place, *[c.alias(name) for name, c in _header().items()]), "mended")
+    torn = pieces.filter(TORN_HEADER).drop(*_header()).withColumn("whole", F.lit(False)).join(fields, place)
+    return settle(pieces.filter(f"NOT ({TORN_HEADER})").unionByName(torn), "pieces")
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """Every piece with its offset and, for candidates, header fields and the successor's offset."""
     head = F.substring_index("value", END, 1)
@@ -80,16 +120,14 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     body_at = (F.octet_length("head") + F.octet_length("http") + 2 * len(END)).cast("long")
     scanned = (_scan(spark, path).withColumn("candidate", F.col("value").rlike(r"\A[01]\r\n"))
                .withColumns({"head": F.when(F.col("candidate"), head), "http": F.when(F.col("candidate"), http)})
-               .withColumn("declared", len(MAGIC) + F.octet_length("head") + 2 * len(END) + _field("Content-Length").try_cast("long"))
-               .withColumn("whole", F.col("declared") == F.col("size") + len(MAGIC))
-               .withColumns({"type": _field("WARC-Type"), "page_id": F.regexp_extract(_field("WARC-Record-ID"), r"(-?\d+)>", 1),
-                             "refers_to": F.regexp_extract(_field("WARC-Refers-To"), r"(-?\d+)>", 1),
-                             "digest": F.regexp_extract(_field("WARC-Payload-Digest"), "sha256:(.*)", 1),
-                             "length": F.regexp_extract("http", r"Content-Length: *(\d+)", 1).try_cast("long")}))
+               .withColumns(_header()).withColumn("closed", F.contains("value", F.lit(END)))
+               .withColumns({"whole": F.col("declared") == F.col("size") + len(MAGIC), "length": _http_length("http")}))
     stored = F.substring(F.col("value").cast("binary"), body_at.cast("int") + 1,
                          (F.col("size") - body_at - len(END)).cast("int"))
     slim = settle(scanned.withColumn("read_digest", F.when(F.col("whole") & (F.col("type") == "response"), F.sha2(stored, 256)))
                   .drop("value", "head", "http"), "pieces")
+    if not slim.filter(TORN_HEADER).isEmpty():
+        slim = _mended(spark, path, slim)
     step = F.col("size") + len(MAGIC)
     in_split = Window.partitionBy("file", "split").orderBy("seq")
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,7 +135,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
             .select("file", "split", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base")))
     return (slim.join(base, ["file", "split"])
             .withColumn("offset", F.col("base") + F.sum(step).over(in_split) - step - len(MAGIC))
-            .withColumn("successor", F.col("offset") + F.col("declared")).drop("base", "declared"))
+            .withColumn("successor", F.col("offset") + F.col("declared")).drop("base", "declared", "closed"))
 
 
 def _reachable(pieces: DataFrame) -> DataFrame:
@@ -128,7 +166,7 @@ def _reachable(pieces: DataFrame) -> DataFrame:
 
 
 def _rejoined(spark: SparkSession, path: str, pieces: DataFrame, torn: DataFrame) -> DataFrame:
-    """Payload digests of records that were cut at a magic inside their payload."""
+    """Payload digests and lengths of records that were cut at a magic inside them."""
     stretch = lambda at: F.floor(at / STRETCH)
     spans = torn.select("file", F.col("offset").alias("record"), "successor", F.explode(
         F.sequence(stretch(F.col("offset")), stretch(F.col("successor")))).alias("stretch"))
@@ -140,8 +178,9 @@ def _rejoined(spark: SparkSession, path: str, pieces: DataFrame, torn: DataFrame
     read = (_scan(spark, path).join(needed.drop("successor"), ["file", "split", "seq", "size"])
             .groupBy("file", "record").agg(whole.alias("text"), F.sum("size").alias("bytes")))
     skipped = F.octet_length(F.substring_index("text", END, 2)) + len(END)
+    http = F.substring_index(F.substring_index("text", END, 2), END, -1)
     return read.join(needed.select("file", "record", "successor").distinct(), ["file", "record"]).select(
-        "file", F.col("record").alias("offset"), F.sha2(F.substring(
+        "file", F.col("record").alias("offset"), _http_length(http).alias("joined_length"), F.sha2(F.substring(
             F.col("text").cast("binary"), skipped + 1,
             (F.col("successor") - F.col("record") - len(MAGIC) - skipped - len(END)).cast("int")), 256).alias("joined_digest"))
 
@@ -155,10 +194,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = settle(_pieces(spark, path), "offsets")
     records = settle(_reachable(pieces), "records")
-    torn = records.filter("type = 'response' AND NOT whole")
+    torn = records.filter("NOT whole")
     if not torn.isEmpty():
-        records = records.join(_rejoined(spark, path, pieces, torn), ["file", "offset"], "left").withColumn(
-            "read_digest", F.coalesce("read_digest", "joined_digest"))
+        records = records.join(_rejoined(spark, path, pieces, torn), ["file", "offset"], "left").withColumns({
+            "read_digest": F.coalesce("read_digest", F.when(F.col("type") == "response", F.col("joined_digest"))),
+            "length": F.coalesce("joined_length", "length")})
     return records.select(
         F.col("page_id").try_cast("long").alias("page_id"), F.col("length").alias("payload_bytes"),
         F.coalesce("read_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"),

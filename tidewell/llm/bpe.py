@@ -32,7 +32,9 @@ IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, JOINING, ONE_MORE, TWO_MORE, CLOSED
 BLOCK = 256
 CHARS_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 1 << 18
-CACHED_PIECES = 1 << 18
+CACHED_BYTES = 1 << 25
+#: What a cached piece takes up beside its own bytes and ids.
+CACHE_ENTRY = 200
 #: Longer pieces are merged with a heap, whose cost does not grow with the square of their length.
 SHORT_PIECE = 128
 NO_RANK = 1 << 30
@@ -216,6 +218,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], classes: np.ndarray):
         self.classes, self.merger = classes, PieceMerger(ranks)
         self.pieces: dict[bytes, bytes] = {}
+        self.cached = 0
         tokens = sorted(ranks, key=ranks.__getitem__)
         places = np.array([ranks[t] for t in tokens])
         self.sizes, self.begins = np.zeros((2, places[-1] + 1), np.int64)
@@ -246,10 +249,13 @@ class ByteBpe:
             starts = (np.cumsum(width) - width)[starts]
         cuts = starts.tolist()
         pieces = [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
-        if len(self.pieces) > CACHED_PIECES:
+        if self.cached > CACHED_BYTES:
             self.pieces.clear()
+            self.cached = 0
         new = list(set(pieces) - self.pieces.keys())
-        self.pieces.update(zip(new, self.merger.merge(new)))
+        merged = self.merger.merge(new)
+        self.pieces.update(zip(new, merged))
+        self.cached += sum(map(len, new)) + sum(map(len, merged)) + CACHE_ENTRY * len(new)
         ids = list(map(self.pieces.__getitem__, pieces))
         return [b"".join(ids[a:b]) for a, b in zip([0, *(m + 1 for m in marks)], marks)]
 
@@ -289,24 +295,30 @@ class Tokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._shared = spark.sparkContext.broadcast({"ranks": ranks, "classes": code_point_classes()})
 
-    def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def encode(self, docs: DataFrame, text: str = "text", decode: bool = False) -> DataFrame:
         """Add ``ids`` (token ids) and ``offsets`` (the byte at which each token
         begins), both packed as little-endian unsigned 32-bit integers.
 
         Texts are encoded whole; a null or empty text has no tokens. Existing
-        columns of these names are replaced.
+        columns of these names are replaced. With ``decode`` the ids are also
+        decoded again at once, into ``decoded``: one tokenizer per task does
+        both, where :meth:`decode` afterwards would hold a second one.
         """
         shared = self._shared
+        names = ["ids", "offsets", "decoded"] if decode else ["ids", "offsets"]
 
-        @F.pandas_udf("ids binary, offsets binary")
+        @F.pandas_udf(", ".join(f"{c} binary" for c in names))
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             bpe = _worker_bpe(shared)
             for texts in batches:
                 for ids in bpe.encode(texts.tolist()):
-                    yield pd.DataFrame({"ids": ids, "offsets": [bpe.offsets(i) for i in ids]})
+                    out = {"ids": ids, "offsets": [bpe.offsets(i) for i in ids]}
+                    if decode:
+                        out["decoded"] = [bpe.decode(i, o) for i, o in zip(ids, out["offsets"])]
+                    yield pd.DataFrame(out)
 
         return (docs.withColumn("_tokens", encoded(F.coalesce(F.col(text), F.lit(""))))
-                .withColumns({"ids": F.col("_tokens.ids"), "offsets": F.col("_tokens.offsets")}).drop("_tokens"))
+                .withColumns({c: F.col(f"_tokens.{c}") for c in names}).drop("_tokens"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the UTF-8 bytes that ``ids`` stand for (null where they are null)."""
@@ -328,8 +340,7 @@ def default_tokenizer(spark: SparkSession) -> Tokenizer:
 
 def documents_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and of the text they decode to."""
-    tokenizer = default_tokenizer(spark)
-    docs = tokenizer.encode(read_documents(spark, data_dir, "doc_id", "text")).drop("text")
-    return tokenizer.decode(docs).select(
+    docs = default_tokenizer(spark).encode(read_documents(spark, data_dir, "doc_id", "text"), decode=True)
+    return docs.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

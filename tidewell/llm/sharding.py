@@ -8,13 +8,14 @@ value of a few leading bits at a time; the driver sees one row per node.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.common import number_rows, read_documents, settle
 
-#: A split may miss the median by this share of its node to keep equal texts together.
+#: A split may miss its goal by this share of its node before a group of equal texts at the cut is moved as a whole.
 TOLERANCE = 0.002
 DIMENSIONS = ("length_at", "source_at", "lang_at")
 BITS = 16
@@ -23,13 +24,20 @@ BITS = 16
 def points(docs: DataFrame) -> DataFrame:
     """Sizes (UTF-8 bytes plus 1) and coordinates from 0 to 2^31 of documents with text, source and lang.
 
-    Length counts by its logarithm; names are placed by their hash. Nulls have places of their own.
+    Length counts by its logarithm; names are placed by their hash. Nulls have
+    places of their own. Equal texts share one place, that of their copy with
+    the smallest coordinates, whatever their sources and languages are.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     place = lambda name: F.pmod(F.xxhash64(name), F.lit(1 << 31))
-    return docs.select("doc_id", size.alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
-                       F.floor(F.log(size.cast("double")) * 9.9e7).alias("length_at"),
-                       place("source").alias("source_at"), place("lang").alias("lang_at"))
+    rows = settle(docs.select(
+        "doc_id", size.alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.floor(F.log(size.cast("double")) * 9.9e7).alias("length_at"),
+        F.struct(place("source").alias("source_at"), place("lang").alias("lang_at")).alias("names_at")), "places")
+    shared = (rows.groupBy("text_hash", "size").agg(F.count("*").alias("copies"), F.min("names_at").alias("shared_at"))
+              .filter("copies > 1").drop("copies"))
+    return (rows.join(shared, ["text_hash", "size"], "left").withColumn("at", F.coalesce("shared_at", "names_at"))
+            .select("doc_id", "size", "text_crc32", "length_at", "at.source_at", "at.lang_at"))
 
 
 def per_node(values: dict[int, object]) -> Column:
@@ -38,10 +46,20 @@ def per_node(values: dict[int, object]) -> Column:
     return chain if values else F.lit(None)
 
 
-def medians(rows: DataFrame, shares: dict[int, float]) -> dict[int, tuple[int, float]]:
-    """Where each node's ``key`` splits it: (key, share of that key's rows that go left)."""
-    total = {r.node: r.bytes for r in rows.groupBy("node").agg(F.sum("size").alias("bytes")).collect()}
-    goal = {n: total[n] * s for n, s in shares.items() if n in total}
+class Cut(NamedTuple):
+    """Where a node's ``key`` splits it: keys below ``key`` go left, as does the ``part`` of its rows at ``key``.
+
+    Keys in ``left`` and ``right`` go there whatever their order.
+    """
+
+    key: int
+    part: float
+    left: list[int]
+    right: list[int]
+
+
+def _reach(rows: DataFrame, goal: dict[int, float]) -> dict[int, tuple[int, int, int]]:
+    """Per node the key at which its bytes, in order of key, reach the goal: (key, bytes before it, bytes at it)."""
     prefix, below, weight = dict.fromkeys(goal, 0), dict.fromkeys(goal, 0), {}
     for shift in range(64 - BITS, -1, -BITS):
         digit = F.shiftright("key", shift)
@@ -54,19 +72,54 @@ def medians(rows: DataFrame, shares: dict[int, float]) -> dict[int, tuple[int, f
         for r in found:
             prefix[r.node], weight[r.node] = r.cut.digit, r.cut.bytes
             below[r.node] += r.cut.through - r.cut.bytes
-    cuts = {}
-    for n in goal:
-        part = (goal[n] - below[n]) / weight[n]
-        nearest = round(part)
-        cuts[n] = prefix[n], float(nearest) if abs(part - nearest) * weight[n] <= TOLERANCE * total[n] else part
+    return {n: (prefix[n], below[n], weight[n]) for n in weight}
+
+
+def _among(keys: dict[int, list[int]]) -> Column:
+    """Whether the row's key is listed for its node."""
+    listed = [(F.col("node") == n) & F.col("key").isin(k) for n, k in keys.items() if k]
+    return reduce(lambda a, b: a | b, listed, F.lit(False))
+
+
+def medians(rows: DataFrame, shares: dict[int, float]) -> dict[int, Cut]:
+    """The cut of each node that leaves its share of the node's bytes on the left.
+
+    A group of equal texts that lies across the cut goes to one side whole, and
+    the cut moves to make up for it. Only a group too large for either side is dealt apart.
+    """
+    total = {r.node: r.bytes for r in rows.groupBy("node").agg(F.sum("size").alias("bytes")).collect()}
+    goal = {n: total[n] * s for n, s in shares.items() if n in total}
+    room = {n: total[n] - goal[n] for n in goal}
+    left, right = {n: [] for n in goal}, {n: [] for n in goal}
+    cuts: dict[int, Cut] = {}
+    while goal:
+        moved = {n: left[n] + right[n] for n in goal}
+        found = _reach(rows.filter(F.col("node").isin(list(goal)) & ~_among(moved)), goal)
+        for n in list(goal):
+            if n not in found:  # every key has its side by now
+                cuts[n] = Cut(-1, 0.0, left[n], right[n])
+                del goal[n]
+                continue
+            key, below, weight = found[n]
+            part = min(max((goal[n] - below) / weight, 0.0), 1.0)
+            miss = min(part, 1 - part) * weight
+            if miss <= TOLERANCE * total[n] or weight > max(goal[n], room[n]):
+                cuts[n] = Cut(key, float(round(part)) if miss <= TOLERANCE * total[n] else part, left[n], right[n])
+                del goal[n]
+            elif weight <= goal[n]:
+                left[n].append(key)
+                goal[n] -= weight
+            else:
+                right[n].append(key)
+                room[n] -= weight
     return cuts
 
 
 def kd_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) to a table of :func:`points`, with near equal bytes in each.
 
-    Rows with equal texts share all coordinates and go to one shard, unless
-    they outweigh the tolerance of a split; then they are dealt by doc_id.
+    Equal texts go to one shard. Only where they are more than a shard can hold
+    are their rows dealt to several, by doc_id.
     """
     rows = rows.withColumn("node", F.lit(0))
     size = {0: shards}  # node -> shards below it; a node is named by its first shard
@@ -81,7 +134,8 @@ def kd_shards(rows: DataFrame, shards: int) -> DataFrame:
         cuts = medians(keyed.filter(F.col("node").isin(list(widest))), {n: (split[n] // 2) / split[n] for n in widest})
         dealt = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
         at, part = (per_node({n: F.lit(c[i]) for n, c in cuts.items()}) for i in (0, 1))
-        right = (F.col("key") > at) | ((F.col("key") == at) & (dealt >= part))
+        right = (_among({n: c.right for n, c in cuts.items()})
+                 | (~_among({n: c.left for n, c in cuts.items()}) & ((F.col("key") > at) | ((F.col("key") == at) & (dealt >= part)))))
         first = per_node({n: F.lit(n + split[n] // 2) for n in cuts})
         rows = keyed.withColumn("node", F.when(right, first).otherwise(F.col("node"))).drop("key")
         size = {m: k for n, s in size.items() for m, k in ([(n, s)] if s == 1 else [(n, s // 2), (n + s // 2, s - s // 2)])}

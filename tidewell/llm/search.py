@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_documents, settle
+from tidewell.llm.common import if_small, read_documents, settle
 
 #: Terms are runs of ASCII letters and digits and of anything outside ASCII; only A-Z are lower-cased.
 TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(0x80)) + bytes(range(0x80, 0x100))
-#: Postings of a stratum that are kept, and visited, together.
-POSTINGS_AT_ONCE = 1 << 18
+#: Terms of a stratum whose postings are kept, and visited, together.
+TERMS_AT_ONCE = 1 << 19
 #: (question, term) pairs that are put to the whole index in one pass.
 PAIRS_AT_ONCE = 1 << 19
 SCORES_AT_ONCE = 1 << 21
@@ -37,24 +37,24 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(TERM_BYTES).split()
 
 
-def _with_terms(key: str):
-    """Per row: its number of terms ``n``, the distinct ones and how often each occurs."""
+def _counted(key: str, terms: bool):
+    """Per row: its number of terms ``n`` and, with ``terms``, the distinct ones (a space between) and how often each occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [Counter(terms_of(t.as_buffer().to_pybytes())) for t in batch.column("text")]
-            ends = np.append(0, np.cumsum([len(b) for b in bags])).astype(np.int32)
-            terms = pa.array([t for b in bags for t in b], pa.binary()).cast(pa.string())
-            times = pa.array([c for b in bags for c in b.values()], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array([b.total() for b in bags], pa.int64()),
-                 pa.ListArray.from_arrays(ends, terms), pa.ListArray.from_arrays(ends, times)], [key, "n", "terms", "times"])
+            found = [terms_of(t.as_buffer().to_pybytes()) for t in batch.column("text")]
+            columns = {key: batch.column(key), "n": pa.array(map(len, found), pa.int64())}
+            if terms:
+                bags = [Counter(f) for f in found]
+                columns["terms"] = pa.array([b" ".join(b) for b in bags], pa.binary()).cast(pa.string())
+                columns["times"] = pa.array([np.array([*b.values()], np.int32).tobytes() for b in bags], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
     return count
 
 
-def count_terms(rows: DataFrame, key: str) -> DataFrame:
+def count_terms(rows: DataFrame, key: str, terms: bool = True) -> DataFrame:
     """(key, n, terms, times) of rows with a text; null texts have no terms, and rows without terms are left out."""
     texts = rows.select(F.col(key).cast("long").alias(key), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(_with_terms(key), f"{key} long, n long, terms array<string>, times array<int>").filter("n > 0")
+    return texts.mapInArrow(_counted(key, terms), f"{key} long, n long" + ", terms string, times binary" * terms).filter("n > 0")
 
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,10 +62,10 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["m", "part", "docs", "terms", "df", "run_term", "run_tf", "run_size", "postings"]
 
     def inverted(rows: pa.Table) -> pa.RecordBatch:
-        lists = rows.column("terms").combine_chunks()
+        lists = pc.split_pattern(rows.column("terms").combine_chunks(), " ")
         coded = lists.flatten().dictionary_encode()
         code = coded.indices.to_numpy()
-        tf = rows.column("times").combine_chunks().flatten().to_numpy()
+        tf = np.frombuffer(b"".join(t.as_buffer() for t in rows.column("times")), np.int32)
         doc = np.repeat(np.arange(len(rows), dtype=np.int32), lists.value_lengths().to_numpy())
         order = np.lexsort((tf, code))
         code, tf, doc = code[order], tf[order], doc[order]
@@ -95,12 +95,12 @@ class StratifiedIndex:
 
     def __init__(self, docs: DataFrame):
         """``docs`` has doc_id and text; documents without terms are left out, other columns are ignored."""
-        counted = settle(count_terms(docs, "doc_id"), "terms")
-        self.n_docs, self.n_terms = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        lengths = settle(count_terms(docs, "doc_id", terms=False).groupBy("n").agg(F.count("*").alias("docs")), "lengths")
+        self.n_docs, self.n_terms = lengths.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("docs")), F.lit(0))).first()
         m = F.expr(f"50 + (50 * n * {self.n_docs}L) div {max(self.n_terms, 1)}L")
-        counted = counted.withColumn("m", m)
-        parts = counted.groupBy("m").agg(F.ceil(F.sum(F.size("terms")) / POSTINGS_AT_ONCE).cast("int").alias("parts"))
-        placed = counted.join(parts, "m").withColumn("part", F.pmod(F.xxhash64("doc_id", "n"), "parts").cast("int"))
+        parts = (lengths.groupBy(m.alias("m")).agg(F.ceil(F.sum(F.col("n") * F.col("docs")) / TERMS_AT_ONCE).cast("int").alias("parts")))
+        placed = (count_terms(docs, "doc_id").withColumn("m", m).join(if_small(parts), "m")
+                  .withColumn("part", F.pmod(F.xxhash64("doc_id", "n"), "parts").cast("int")))
         self.strata = settle(
             placed.select("m", "part", "doc_id", "terms", "times").repartition("m", "part").sortWithinPartitions("m", "part")
             .mapInArrow(_invert, "m long, part int, docs array<long>, terms array<string>, df array<long>, run_term array<int>,"
@@ -114,7 +114,7 @@ class StratifiedIndex:
         count once each; questions without known terms find nothing, and rows
         that share an item_id are one question.
         """
-        pairs = settle(count_terms(questions, "item_id").select("item_id", F.explode("terms").alias("term")).distinct(), "questions")
+        pairs = settle(count_terms(questions, "item_id").select("item_id", F.explode(F.split("terms", " ")).alias("term")).distinct(), "questions")
         df = (self.strata.select(F.explode(F.arrays_zip("terms", "df")).alias("t")).select("t.terms", "t.df")
               .join(pairs.select(F.col("term").alias("terms")).distinct(), "terms", "left_semi")
               .groupBy(F.col("terms").alias("term")).agg(F.sum("df").alias("df")))

@@ -87,3 +87,12 @@ def test_zorder_filters_touch_few_files(spark, medium):
     one_day = df.filter(F.to_date("reading_time") == F.lit(day)).select(files).distinct().count()
     assert one_device <= 2
     assert one_day <= 4
+
+
+def test_clustering_lets_filters_skip_files(spark, medium):
+    report = {(r.layout, r.filter): r for r in devices.devices_zorder_skipping(spark, medium, rows_per_file=100).collect()}
+    assert len(report) == 4
+    for name in ("device", "day"):
+        before, after = report["before", name], report["after", name]
+        assert before.rows == after.rows > 0 and before.files == after.files >= 16
+        assert 1 <= after.files_read <= before.files_read / 2

@@ -211,3 +211,15 @@ def test_loads_keep_unknown_columns_and_read_spaced_names_once(spark, tmp_path):
     (landing / "last.csv").write_text(f"{header}\n3,B1,5,2,2026-01-01 10:00:00\n")
     assert receipts.receipts_copy_into(spark, str(landing), target)["load_seq"] == 5
     assert [r[0] for r in rows_of(receipts.receipts_table(spark, target).select("sale_id"))] == [1, 2, 3, 9]
+
+
+def test_a_load_that_died_while_writing_is_done_again(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "receipts"
+    landing.mkdir()
+    for i in range(2):
+        (landing / f"{i}.csv").write_text(f"sale_id,quantity\n{i},1\n")
+    receipts.receipts_copy_into(spark, str(landing), str(target))
+    (target / "_load_id=1" / "_SUCCESS").unlink()  # as if the first load had stopped before its end
+    (target / "_load_id=2").mkdir()
+    assert receipts.receipts_copy_into(spark, str(landing), str(target)) == {"load_seq": 3, "files": 2, "rows": 2}
+    assert receipts.receipts_table(spark, str(target)).count() == 2

@@ -24,6 +24,17 @@ def file_stats(df: DataFrame) -> DataFrame:
     return per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
 
 
+def files_read(table: DataFrame, column: Column, value: Column) -> DataFrame:
+    """How many files a filter ``column = value`` must read, by the smallest and greatest value in each file.
+
+    One row: ``rows`` that match, ``files`` of the table and ``files_read``.
+    """
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(column).alias("least"), F.max(column).alias("most"), F.count_if(column == value).alias("matches"))
+    return per_file.agg(F.coalesce(F.sum("matches"), F.lit(0)).alias("rows"), F.count("*").alias("files"),
+                        F.count_if(value.between(F.col("least"), F.col("most"))).alias("files_read"))
+
+
 def table_profile(table: DataFrame) -> DataFrame:
     """One row per column: name, position (from 1), SQL type, rows, NULLs, files and bytes.
 

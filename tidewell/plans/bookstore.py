@@ -31,7 +31,7 @@ from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_
 from tidewell.plans.sales import books_sales_view
 from tidewell.sources.files import path_exists
 from tidewell.streaming.cdc import apply_changes_log_stream, apply_changes_stream, history_stream, log_current
-from tidewell.streaming.files import pinned_schema, stream_files
+from tidewell.streaming.files import follow_schema, load_schema, stream_files
 from tidewell.streaming.sinks import append_to, run_once
 
 CUSTOMERS_SCHEMA = "customer_id BIGINT, email STRING, profile STRING, updated TIMESTAMP"
@@ -69,12 +69,12 @@ def _finish(query, wait: bool):
 
 def ingest_orders_raw(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None,
                       wait: bool = True):
-    """Stream new order files into ``orders_raw`` with types inferred once and pinned.
+    """Stream new order files into ``orders_raw``, each column with the type inferred when it first appeared.
 
     With ``wait=False`` the running query is returned, so independent
     streams of one refresh can run side by side.
     """
-    schema = pinned_schema(spark, landing, "json", wh.checkpoint("orders_raw") + "_schema")
+    schema = follow_schema(spark, landing, "json", wh.checkpoint("orders_raw") + "_schema")
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
     return _finish(append_to(stream, wh.path("orders_raw"), wh.checkpoint("orders_raw")), wait)
 
@@ -82,11 +82,26 @@ def ingest_orders_raw(spark: SparkSession, landing: str, wh: Warehouse, max_file
 def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None,
                         wait: bool = True):
     """Stream new book change files into ``books_bronze``, every value kept as text."""
-    schema = pinned_schema(spark, landing, "json", wh.checkpoint("books_bronze") + "_schema", typed=False)
+    schema = follow_schema(spark, landing, "json", wh.checkpoint("books_bronze") + "_schema", typed=False)
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
     return _finish(append_to(stream, wh.path("books_bronze"), wh.checkpoint("books_bronze")), wait)
 
 
+def bronze_schema(spark: SparkSession, wh: Warehouse, name: str) -> StructType:
+    """Every column that the files of a bronze table have brought so far."""
+    return load_schema(spark, wh.checkpoint(name) + "_schema")
+
+
+def read_bronze(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """A bronze table; rows from files without a column are NULL there."""
+    return spark.read.schema(bronze_schema(spark, wh, name)).parquet(wh.path(name))
+
+
+def _with_missing(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add the columns that no file has brought yet, as NULL."""
+    return df.withColumns({c: F.lit(None).cast(t) for c, t in columns.items() if c not in df.columns})
+
+
 def refresh_customers(spark: SparkSession, landing: str, wh: Warehouse, version: str | None = None) -> DataFrame:
     """Rebuild the customers lookup from its JSON files and replace the table in one step.
 
@@ -106,6 +121,7 @@ def refresh_customers(spark: SparkSession, landing: str, wh: Warehouse, version:
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Bronze orders with the column types of the silver table."""
+    raw = _with_missing(raw, {"order_id": "bigint", "order_timestamp": "bigint", "customer_id": "bigint", "quantity": "int", "books": ITEMS_TYPE})
     return (raw.withColumn("quantity", F.col("quantity").cast("int"))
             .withColumn("books", F.col("books").cast(ITEMS_TYPE)))
 
@@ -154,15 +170,16 @@ def typed_book_changes(bronze: DataFrame) -> DataFrame:
     Inferred JSON schemas list columns by name; tied events are compared
     column by column, so title, author, category and price come first here.
     """
-    ordered = [c for c in (KEY, *PAYLOAD) if c in bronze.columns]
+    bronze = _with_missing(bronze, dict.fromkeys((KEY, *PAYLOAD, "row_status", SEQUENCE), "string"))
+    ordered = [KEY, *PAYLOAD]
     return (bronze.select(*ordered, *[c for c in bronze.columns if c not in ordered]).withColumn("price", F.col("price").cast("double"))
             .withColumn(SEQUENCE, F.col(SEQUENCE).cast("timestamp")))
 
 
-def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
+def books_silver_stream(spark: SparkSession, wh: Warehouse, schema: StructType,
                         max_files_per_trigger: int | None = None, wait: bool = True):
     """Stream ``books_bronze`` into the ``books_silver`` current-state table."""
-    source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
+    source = stream_files(spark, wh.path("books_bronze"), "parquet", schema,
                           max_files_per_trigger=max_files_per_trigger)
     query = apply_changes_stream(
         typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, state_table=wh.table("books_state"),
@@ -171,7 +188,7 @@ def books_silver_stream(spark: SparkSession, wh: Warehouse, bronze_schema: Struc
     return _finish(query, wait)
 
 
-def books_silver_merge_on_read(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
+def books_silver_merge_on_read(spark: SparkSession, wh: Warehouse, schema: StructType,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """``books_silver`` from a merge-on-read change log, published once per run.
 
@@ -181,7 +198,7 @@ def books_silver_merge_on_read(spark: SparkSession, wh: Warehouse, bronze_schema
     Same rows as :func:`books_silver_stream`, with write cost per micro-batch
     that follows the batch instead of the table.
     """
-    source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
+    source = stream_files(spark, wh.path("books_bronze"), "parquet", schema,
                           max_files_per_trigger=max_files_per_trigger)
     query = apply_changes_log_stream(
         typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, log_root=wh.path("books_log"),
@@ -193,10 +210,10 @@ def books_silver_merge_on_read(spark: SparkSession, wh: Warehouse, bronze_schema
     return publish(log_current(spark, wh.path("books_log"), [KEY]), wh.table("books_silver"), wh.root, version=token)
 
 
-def books_history_stream(spark: SparkSession, wh: Warehouse, bronze_schema: StructType,
+def books_history_stream(spark: SparkSession, wh: Warehouse, schema: StructType,
                          max_files_per_trigger: int | None = None, wait: bool = True):
     """Stream ``books_bronze`` into the ``books_history`` type 2 table (late events rewrite their key only)."""
-    source = stream_files(spark, wh.path("books_bronze"), "parquet", bronze_schema,
+    source = stream_files(spark, wh.path("books_bronze"), "parquet", schema,
                           max_files_per_trigger=max_files_per_trigger)
     query = history_stream(
         typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, events_table=wh.table("books_events"),
@@ -205,6 +222,21 @@ def books_history_stream(spark: SparkSession, wh: Warehouse, bronze_schema: Stru
     return _finish(query, wait)
 
 
+def orders_once_stream(spark: SparkSession, source: str, schema: StructType, wh: Warehouse, wait: bool = True):
+    """Stream raw orders into ``orders_deduplicated``, which holds each order record once.
+
+    Two rows are one record when they agree in everything but the file they
+    came with (``batch_no``). The records seen so far are streaming state
+    without a time limit, so a repeat is recognised however late it comes; for
+    a feed larger than the executors' memory, keep that state on disk with the
+    RocksDB state store. A micro-batch should hold the files of one delivery,
+    as the first delivery of a record is the one that is kept.
+    """
+    orders = stream_files(spark, source, "parquet", schema).filter("order_id IS NOT NULL")
+    once = orders.dropDuplicates([c for c in orders.columns if c != "batch_no"])
+    return _finish(append_to(once, wh.path("orders_deduplicated"), wh.checkpoint("orders_deduplicated")), wait)
+
+
 # ---------------------------------------------------------------- refresh
 
 
@@ -223,10 +255,8 @@ def refresh_bookstore(spark: SparkSession, landing_root: str, warehouse_root: st
     refresh_customers(spark, f"{landing}/customers", wh)
     for q in bronze:
         run_once(q)
-    raw_schema = spark.read.parquet(wh.path("orders_raw")).schema
-    bronze_schema = spark.read.parquet(wh.path("books_bronze")).schema
-    silver = [clean_orders_stream(spark, wh, raw_schema, wait=False),
-              books_silver_stream(spark, wh, bronze_schema, wait=False)]
+    silver = [clean_orders_stream(spark, wh, bronze_schema(spark, wh, "orders_raw"), wait=False),
+              books_silver_stream(spark, wh, bronze_schema(spark, wh, "books_bronze"), wait=False)]
     for q in silver:
         run_once(q)
     silver = spark.table(wh.table("books_silver"))

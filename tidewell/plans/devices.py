@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import burst_totals, plus_one, relative_to, weighted_by_position
-from tidewell.operators.maintenance import zorder_cluster
+from tidewell.functions.time import utc_day
+from tidewell.operators.maintenance import file_stats, files_read, zorder_cluster
 from tidewell.operators.merge import merge, merge_outcomes, outcome_counts
 from tidewell.operators.tables import create_once, publish
 from tidewell.session import run_database, workspace
@@ -96,6 +97,26 @@ def devices_zorder(spark: SparkSession, root: str, num_files: int = 8) -> DataFr
                           ["device_id", "reading_time"], num_files=num_files)
 
 
+def devices_zorder_skipping(spark: SparkSession, root: str, rows_per_file: int = 20_000) -> DataFrame:
+    """Files that a filter on one device and one on a day must read, before and after clustering on both.
+
+    The filters take the middle device and the middle day of the table.
+    """
+    rows = read_table(spark, root, "device_readings")
+    table, ws = _devices_table(spark, "devices-skipping")
+    clustered = zorder_cluster(rows, table, ws, [KEY, "reading_time"], num_files=max(16, rows.count() // rows_per_file))
+    n_files = file_stats(clustered).first().files
+    spread = publish(rows.repartition(n_files), f"{table}_spread", ws)
+    report = None
+    for name, column in (("device", F.col(KEY)), ("day", F.unix_date(utc_day(F.col("reading_time"))))):
+        middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v)").cast("long")
+        value = F.lit(rows.select(column.alias("v")).distinct().agg(middle).first()[0])
+        for layout, stored in (("before", spread), ("after", clustered)):
+            line = files_read(stored, column, value).select(F.lit(layout).alias("layout"), F.lit(name).alias("filter"), "*")
+            report = line if report is None else report.unionByName(line)
+    return report
+
+
 def device_reading_series(spark: SparkSession, root: str) -> DataFrame:
     """Per device one array of values and one of [humidity, value] readings, aligned over all batches.
 

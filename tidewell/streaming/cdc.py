@@ -18,6 +18,7 @@ greatest truncate point seen is kept as a one-row table beside the state.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,6 +246,22 @@ def compact_log(spark: SparkSession, log_root: str, keys: Sequence[str]) -> str:
     return target
 
 
+def fold_log(spark: SparkSession, log_root: str, keys: Sequence[str]) -> DataFrame:
+    """Compact the log and show what readers saw before and see now.
+
+    One row per key found in either read: the row read after the fold and
+    ``unchanged``, whether the read before it gave an equal one.
+    """
+    before_path = f"{log_root}/reads/{uuid.uuid4().hex[:12]}"
+    log_current(spark, log_root, keys).write.parquet(before_path)
+    compact_log(spark, log_root, keys)
+    before, after = spark.read.parquet(before_path), log_current(spark, log_root, keys)
+    payload = [c for c in after.columns if c not in set(keys)]
+    side = lambda rows, name: rows.select(*keys, F.struct(*payload).alias(name))
+    both = side(before, "before").join(side(after, "after"), list(keys), "full")
+    return both.select(*keys, "after.*", F.col("before").eqNullSafe(F.col("after")).alias("unchanged"))
+
+
 def apply_changes_log_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, log_root: str,
                              checkpoint: str, delete_when: Column | None = None,
                              truncate_when: Column | None = None, except_columns: Sequence[str] = (),

@@ -3,8 +3,9 @@
 Inference is a batch read of the files present at the first run. The
 inferred schema is saved beside the checkpoint and reused by every later
 run, so a stream's column types never change behind its checkpoint and no
-later run pays for inference again. Widening (new columns in later files) is
-an explicit step between runs: :func:`widen_schema`.
+later run pays for inference again. Columns that first appear in later files are
+added between runs: :func:`follow_schema` looks for them in the new files,
+:func:`widen_schema` adds them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tidewell.sources.files import format_name, path_exists
+from tidewell.sources.files import file_inventory, format_name, path_exists
 
 
 def save_schema(spark: SparkSession, schema: StructType, location: str) -> None:
@@ -85,6 +86,30 @@ def widen_schema(spark: SparkSession, schema_location: str, new: StructType) ->
     return widened
 
 
+def follow_schema(spark: SparkSession, path: str, fmt: str, schema_location: str, typed: bool = True,
+                  **options: str) -> StructType:
+    """The saved schema, widened by the columns that files new under ``path`` bring.
+
+    Only files that no earlier call has seen are read. Known columns keep
+    their type. A column without any value yet is left out until a file fills
+    it, so that its type is not guessed from nothing.
+    """
+    seen_location = schema_location + "_files"
+    files = file_inventory(spark, path).select("path")
+    if path_exists(spark, f"{seen_location}/_SUCCESS"):
+        files = files.join(spark.read.schema("path STRING").parquet(seen_location), "path", "left_anti")
+    new = [r.path for r in files.collect()]  # names of files, like the listing Spark itself does on the driver
+    saved = load_schema(spark, schema_location)
+    if not new:
+        return saved or StructType([])
+    found = spark.read.format(format_name(fmt)).options(dropFieldIfAllNull="true", **options).load([f"{path.rstrip('/')}/{f}" for f in new]).schema
+    known = set(saved.names) if saved else set()
+    added = [f for f in (found if typed else as_text(found)).fields if f.name not in known]
+    widened = widen_schema(spark, schema_location, StructType(added)) if added or saved is None else saved
+    spark.createDataFrame([(f,) for f in new], "path STRING").coalesce(1).write.mode("append").parquet(seen_location)
+    return widened
+
+
 def stream_files(spark: SparkSession, path: str, fmt: str, schema: StructType | str,
                  max_files_per_trigger: int | None = None, glob: str | None = None,
                  **options: str) -> DataFrame:

@@ -74,6 +74,33 @@ def test_sections_named_like_furniture_stay_in_the_article(mark):
     assert extraction.extract(page, WEIGHTS) == "Start.\nWe discuss it here.\nOthers did it.\nHow to search.\nEnd."
 
 
+LONG, SHORT = "<p>" + "long part " * 60 + "</p>", "<p>" + "short part " * 20 + "</p>"
+BETWEEN = {
+    "aside": ("<aside>" + "something else " * 45 + "</aside>", ""),
+    "links": ("<ul>" + "<li><a href=/>item</a></li>" * 20 + "</ul>", "\n".join(["item"] * 20) + "\n"),
+}
+
+
+@pytest.mark.parametrize("between", BETWEEN)
+@pytest.mark.parametrize("order", [(LONG, SHORT), (SHORT, LONG)])
+@pytest.mark.parametrize("wrap", ["{}{}{}", "<div>{}{}{}</div>", "<div><section>{}</section>{}<section>{}</section></div>"])
+def test_text_without_an_article_element_keeps_both_parts(between, order, wrap):
+    html, kept = BETWEEN[between]
+    page = f"<body>{MENU}{wrap.format(order[0], html, order[1])}<div><a href=/>Imprint</a></div>{MENU}</body>"
+    first, last = (o[3:-4].strip() for o in order)
+    assert extraction.extract(page, WEIGHTS) == f"{first}\n{kept}{last}"
+
+
+def test_all_articles_of_a_page_are_kept():
+    page = f"{MENU}<article>{SHORT}</article><ul><li><a href=/>A link</a><li>Another</ul><article>{LONG}</article>{MENU}"
+    assert extraction.extract(page, WEIGHTS) == ("short part " * 20).strip() + "\n" + ("long part " * 60).strip()
+
+
+def test_pages_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    assert extraction.main_text(pages, extraction.learn_weights(pages)).count() == 0
+
+
 def test_self_closed_elements_hide_nothing():
     page = """<p>One<svg/> two <svg width="1" /> three <svg class='x'/>four <svg a=b/>hidden</svg><svg><path d="M0"/>hidden</svg> five</p>"""
     assert extraction.extract(page, WEIGHTS) == "One two three four five"

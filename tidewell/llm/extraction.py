@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +82,22 @@ def _judge_links(part: list[Block]) -> None:
 
 
 def blocks(html: str) -> list[Block]:
-    """The page's blocks in order; unclosed and stray tags are tolerated.
+    """The page's blocks in order."""
+    return read_page(html)[0]
+
+
+def read_page(html: str) -> tuple[list[Block], list[tuple[int, int]]]:
+    """The page's blocks in order, and the range of blocks in each container outside articles.
+
+    Unclosed and stray tags are tolerated.
 
     One word in a container's names makes it furniture outside articles.
     Inside one it takes a whole name, or mostly links. Where a page has article
     elements, a main element may hold more than the article.
     """
     page: list[Block] = []
+    ranges: list[tuple[int, int]] = []
+    begins: list[int] = []
     # Containers: name, furniture inside, marked inside, article inside, first block if its links decide.
     open_tags: list[tuple[str, bool, bool, bool, int | None]] = []
     parts: list[str] = []
@@ -104,10 +114,12 @@ def blocks(html: str) -> list[Block]:
         linked = 0
 
     def close(depth: int) -> None:
-        for *_, first in open_tags[depth:]:
+        for (_, _, marked_inside, _, first), begin in zip(open_tags[depth:], begins[depth:]):
             if first is not None:
                 _judge_links(page[first:])
-        del open_tags[depth:]
+            if not marked_inside:
+                ranges.append((begin, len(page)))
+        del open_tags[depth:], begins[depth:]
 
     for token in TOKEN.finditer(html):
         parts.append(html[at:token.start()])
@@ -136,11 +148,60 @@ def blocks(html: str) -> list[Block]:
             own = tag in FURNITURE or (tag == "header" and not marked) or named and (not article or _sure(names))
             open_tags.append((tag, furniture or own, marked or (tag in ARTICLE and not own), article or (tag == surest and not own),
                               len(page) if named and not own else None))
+            begins.append(len(page))
         furniture, marked, article = open_tags[-1][1:4] if open_tags else (False, False, False)
     parts.append(html[at:])
     flush()
     close(0)
-    return page
+    return page, ranges
+
+
+def _with_other_parts(page: list[Block], ranges: list[tuple[int, int]], runs: list[tuple[float, int, int]]) -> list[Block]:
+    """The blocks of the best run and of the text it is a part of.
+
+    That text lies in the smallest container that holds more than the run. Its
+    parts are the article elements there and the runs that score at least a
+    tenth of the best; what stands between two parts belongs to the text,
+    except between articles.
+    """
+    best, start, stop = max(runs, key=lambda r: r[0])
+    so_far = [0, *accumulate(bool(b.text) and not b.furniture for b in page)]
+    own = so_far[stop] - so_far[start]
+    low, high = min(((a, b) for a, b in ranges if a <= start and stop <= b and so_far[b] - so_far[a] > own),
+                    key=lambda r: r[1] - r[0], default=(0, len(page)))
+    marked = any(b.marked for b in page[start:stop])
+    parts = [(a, b) for score, a, b in runs if low <= a and b <= high
+             and (any(x.marked for x in page[a:b]) if marked else 10 * score >= best)]
+    text = page[parts[0][0]:parts[-1][1]]
+    if marked:
+        inside = [i for i, b in enumerate(text) if b.marked]
+        return [b for i, b in enumerate(text) if b.marked or not inside[0] < i < inside[-1]]
+    return text
+
+
+def best_runs(scores: Iterator[tuple[int, float]]) -> list[tuple[float, int, int]]:
+    """Every maximum-scoring run of (place, score) pairs: its score, first place and the place after its last.
+
+    One pass finds them all. A run that could be bettered by joining the one
+    before it is joined; what is left between runs scores below zero.
+    """
+    runs: list[tuple[int, int, float, float, int]] = []  # first, after, sum before, sum with it, nearest run of lower sum before
+    total = 0.0
+    for place, score in scores:
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first, near = place, len(runs) - 1
+        while True:
+            while near >= 0 and runs[near][2] >= before:
+                near = runs[near][4]
+            if near < 0 or runs[near][3] >= total:
+                runs.append((first, place + 1, before, total, near))
+                break
+            first, _, before, _, earlier = runs[near]
+            del runs[near:]
+            near = earlier
+    return [(after - before, first, stop) for first, stop, before, after, _ in runs]
 
 
 def extract(html: str, weights: dict[str, float]) -> str:
@@ -148,22 +209,21 @@ def extract(html: str, weights: dict[str, float]) -> str:
 
     Tags inside a marked article cost nothing, so its lists and links never cut it.
     """
-    page = blocks(html)
+    page, ranges = read_page(html)
     tag_weight = weights["tag"]
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, block in enumerate(page):
-        if block.furniture and block.marked:  # an advert inside an article does not end it
-            continue
-        if not block.marked:
-            total += sum(weights.get(t, tag_weight) for t in block.tags)
-        if total <= 0:
-            total, start = 0.0, i
-        total += weights["furniture word" if block.furniture else "word"] * (block.text.count(" ") + 1 if block.text else 0)
-        if total <= 0:
-            total, start = 0.0, i + 1
-        if total > best:
-            best, span = total, (start, i + 1)
-    return "\n".join(b.text for b in page[slice(*span)] if b.text and not b.furniture)
+
+    def scores() -> Iterator[tuple[int, float]]:
+        for i, block in enumerate(page):
+            if block.furniture and block.marked:  # an advert inside an article does not end it
+                continue
+            if not block.marked:
+                yield i, sum(weights.get(t, tag_weight) for t in block.tags)
+            yield i, weights["furniture word" if block.furniture else "word"] * (block.text.count(" ") + 1 if block.text else 0)
+
+    runs = best_runs(scores())
+    if not runs:
+        return ""
+    return "\n".join(b.text for b in _with_other_parts(page, ranges, runs) if b.text and not b.furniture)
 
 
 def learn_weights(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> dict[str, float]:

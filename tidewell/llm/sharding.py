@@ -17,6 +17,8 @@ from tidewell.llm.common import number_rows, read_documents, settle
 
 #: A split may miss its goal by this share of its node before a group of equal texts at the cut is moved as a whole.
 TOLERANCE = 0.002
+#: Groups that are moved to one side of a cut before the next one simply goes where most of it lies.
+MOST_MOVES = 3
 DIMENSIONS = ("length_at", "source_at", "lang_at")
 BITS = 16
 
@@ -58,21 +60,21 @@ class Cut(NamedTuple):
     right: list[int]
 
 
-def _reach(rows: DataFrame, goal: dict[int, float]) -> dict[int, tuple[int, int, int]]:
-    """Per node the key at which its bytes, in order of key, reach the goal: (key, bytes before it, bytes at it)."""
-    prefix, below, weight = dict.fromkeys(goal, 0), dict.fromkeys(goal, 0), {}
+def _reach(rows: DataFrame, goal: dict[int, float]) -> dict[int, tuple[int, int, int, int]]:
+    """Per node the key at which its bytes, in order of key, reach the goal: (key, bytes before it, bytes at it, rows at it)."""
+    prefix, below, weight, n_rows = dict.fromkeys(goal, 0), dict.fromkeys(goal, 0), {}, {}
     for shift in range(64 - BITS, -1, -BITS):
         digit = F.shiftright("key", shift)
         inside = rows if shift == 64 - BITS else rows.filter(F.shiftright("key", shift + BITS) == per_node(prefix))
         order = Window.partitionBy("node").orderBy("digit")
-        found = (inside.withColumn("digit", digit).groupBy("node", "digit").agg(F.sum("size").alias("bytes"))
+        found = (inside.withColumn("digit", digit).groupBy("node", "digit").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
                  .withColumn("through", F.sum("bytes").over(order)).withColumn("last", F.lead("digit").over(order).isNull())
                  .filter((F.col("through") >= per_node({n: goal[n] - below[n] for n in goal})) | F.col("last"))
-                 .groupBy("node").agg(F.min(F.struct("digit", "through", "bytes")).alias("cut")).collect())
+                 .groupBy("node").agg(F.min(F.struct("digit", "through", "bytes", "rows")).alias("cut")).collect())
         for r in found:
-            prefix[r.node], weight[r.node] = r.cut.digit, r.cut.bytes
+            prefix[r.node], weight[r.node], n_rows[r.node] = r.cut.digit, r.cut.bytes, r.cut.rows
             below[r.node] += r.cut.through - r.cut.bytes
-    return {n: (prefix[n], below[n], weight[n]) for n in weight}
+    return {n: (prefix[n], below[n], weight[n], n_rows[n]) for n in weight}
 
 
 def _among(keys: dict[int, list[int]]) -> Column:
@@ -100,11 +102,13 @@ def medians(rows: DataFrame, shares: dict[int, float]) -> dict[int, Cut]:
                 cuts[n] = Cut(-1, 0.0, left[n], right[n])
                 del goal[n]
                 continue
-            key, below, weight = found[n]
+            key, below, weight, n_rows = found[n]
             part = min(max((goal[n] - below) / weight, 0.0), 1.0)
             miss = min(part, 1 - part) * weight
-            if miss <= TOLERANCE * total[n] or weight > max(goal[n], room[n]):
-                cuts[n] = Cut(key, float(round(part)) if miss <= TOLERANCE * total[n] else part, left[n], right[n])
+            near = miss <= TOLERANCE * total[n] or n_rows == 1
+            too_large = weight > max(goal[n], room[n])
+            if near or too_large or len(moved[n]) == MOST_MOVES:
+                cuts[n] = Cut(key, part if too_large and not near else float(round(part)), left[n], right[n])
                 del goal[n]
             elif weight <= goal[n]:
                 left[n].append(key)

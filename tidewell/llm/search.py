@@ -25,10 +25,10 @@ from tidewell.llm.common import if_small, read_documents, settle
 #: Terms are runs of ASCII letters and digits and of anything outside ASCII; only A-Z are lower-cased.
 TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(0x80)) + bytes(range(0x80, 0x100))
 #: Terms of a stratum whose postings are kept, and visited, together.
-TERMS_AT_ONCE = 1 << 19
+TERMS_AT_ONCE = 1 << 18
 #: (question, term) pairs that are put to the whole index in one pass.
 PAIRS_AT_ONCE = 1 << 19
-SCORES_AT_ONCE = 1 << 21
+SCORES_AT_ONCE = 1 << 17
 #: Ways in which the best answers of a question are narrowed down before the last comparison.
 WAYS = 64
 

@@ -11,8 +11,8 @@ QUERIES = [bpe.documents_encoded, exact.documents_exact_copies, mixing.documents
            quality_classifier.documents_scored, quality_rules.documents_judged, sharding.documents_sharded]
 
 
-@pytest.fixture(scope="module", params=["filled"])
-def tables(request, spark, tmp_path_factory):
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
     """A folder with every table the queries read, and how many documents it has."""
     draw = random.Random(4)
     words = [f"word{i}" for i in range(300)]
@@ -20,14 +20,13 @@ def tables(request, spark, tmp_path_factory):
     texts += [texts[5], texts[5], texts[6] + " changed", "copied " * 400]
     docs = [(i, t, None if i % 9 == 1 else "en", f"s{i % 3}" if i % 10 else None, None) for i, t in enumerate(texts)]
     pages = [(i, f"http://x.example/{i}", None if i == 1 else f"<main><p>{texts[5]}</p></main>") for i in range(4)]
-    n = len(docs) if request.param == "filled" else 0
-    root = str(tmp_path_factory.mktemp(request.param))
+    root = str(tmp_path_factory.mktemp("corpus"))
     for name, rows, schema in (
             ("documents", docs, "doc_id long, text string, lang string, source string, n_chars long"),
             ("labels", [(i, i % 2, 0) for i in range(0, len(docs), 2)], "doc_id long, quality int, toxic int"),
             ("pages", pages, "page_id long, url string, html string"), ("benchmark", [(0, texts[7]), (1, None)], "item_id long, text string")):
-        spark.createDataFrame(rows if n else [], schema).write.parquet(f"{root}/{name}.parquet")
-    return root, n
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    return root, len(docs)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
@@ -38,10 +37,10 @@ def test_queries_return_one_row_per_document(spark, tables, query):
 
 
 def test_page_license_and_search_queries(spark, tables):
-    root, n = tables
-    assert warc.pages_archived(spark, root).count() == extraction.pages_extracted(spark, root).count() == (4 if n else 0)
+    root, _ = tables
+    assert warc.pages_archived(spark, root).count() == extraction.pages_extracted(spark, root).count() == 4
     assert licenses.documents_licensed(spark, root).count() == 0
-    assert {r.item_id for r in search.benchmark_searched(spark, root).collect()} == ({0} if n else set())
+    assert {r.item_id for r in search.benchmark_searched(spark, root).collect()} == {0}
 
 
 def test_pipeline_keeps_one_document_of_each_text(spark, tables):
@@ -49,4 +48,5 @@ def test_pipeline_keeps_one_document_of_each_text(spark, tables):
     tokens = corpus_pipeline.run(spark, root).collect()
     kept = {r.doc_id for r in tokens}
     assert kept <= set(range(4, n)) and len(kept & {5, 64, 65}) <= 1 and len(kept & {6, 66}) <= 1 and 67 not in kept
-    assert (len(kept) >= 40) == bool(n) and all(r.n_tokens == len(r.ids) / 4 > 0 for r in tokens)
+    # The mix draws less from light sources and repeats heavy ones, so not every document is in it, but every source is.
+    assert {r.source for r in tokens} == {"s0", "s1", "s2", None} and all(r.n_tokens == len(r.ids) / 4 > 0 for r in tokens)

@@ -19,6 +19,7 @@ CASES = [
     (devices.device_samples_relative, devices.DEVICE_SAMPLES_RELATIVE_SQL),
     (devices.device_reading_series, devices.DEVICE_READING_SERIES_SQL),
     (devices.device_burst_totals, devices.DEVICE_BURST_TOTALS_SQL),
+    (devices.devices_vacuum, devices.DEVICES_VACUUM_SQL),
 ]
 
 
@@ -96,3 +97,18 @@ def test_clustering_lets_filters_skip_files(spark, medium):
         before, after = report["before", name], report["after", name]
         assert before.rows == after.rows > 0 and before.files == after.files >= 16
         assert 1 <= after.files_read <= before.files_read / 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_corrections_rewrite_only_touched_files(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    report = {r.update: r for r in devices.devices_corrections(spark, root).collect()}
+    assert report["matched"].files >= 8
+    assert (report["matched"].updated, report["matched"].files_rewritten) == (1, 1)
+    if "held" in report:
+        assert (report["held"].held, report["held"].files_rewritten) == (1, 0)
+    assert (report["new"].inserted, report["new"].files_rewritten) == (1, 0)
+    assert report["rest"].files_rewritten <= report["rest"].updated
+    whole = {r.outcome: r.devices for r in devices.devices_merge_outcome(spark, root).collect()}
+    for outcome in ("updated", "held", "inserted"):
+        assert sum(r[outcome] for r in report.values()) == whole[outcome]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import burst_totals, plus_one, relative_to, weighted_by_position
-from tidewell.functions.time import utc_day
+from tidewell.functions.time import utc_day, utc_timestamp
 from tidewell.operators.maintenance import file_stats, files_read, zorder_cluster
 from tidewell.operators.merge import merge, merge_outcomes, outcome_counts
+from tidewell.operators.snapshots import VersionedTable
 from tidewell.operators.tables import create_once, publish
 from tidewell.session import run_database, workspace
 from tidewell.sources.tables import read_table
@@ -117,6 +118,60 @@ def devices_zorder_skipping(spark: SparkSession, root: str, rows_per_file: int =
     return report
 
 
+def _stored_by_device(spark: SparkSession, rows: DataFrame, label: str, rows_per_file: int) -> VersionedTable:
+    """A versioned device table; every file holds a range of devices, so one correction touches one file."""
+    table = VersionedTable(spark, f"{workspace(spark, label)}/devices")
+    first = rows.agg(F.max("reading_time")).scalar()
+    table.publish(rows.repartitionByRange(max(16, rows.count() // rows_per_file), KEY), published_at=first)
+    return table
+
+
+def devices_corrections(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Merge update file 1 in four steps and report how many files of the device table each one rewrites.
+
+    The first three steps bring one device each: one that is stored with a
+    name, one that is held because its stored name is missing, and a new one.
+    The last step brings the rest.
+    """
+    table = _stored_by_device(spark, readings(spark, root, 0), "devices-corrections", rows_per_file)
+    source = readings(spark, root, 1)
+    stored = table.read().select(KEY, F.when(F.col("device_name").isNull(), "held").otherwise("matched").alias("kind"))
+    kinds = source.select(KEY).join(stored, KEY, "left").groupBy(F.coalesce("kind", F.lit("new")).alias("kind")).agg(F.min(KEY).alias(KEY))
+    first = {r.kind: r[KEY] for r in kinds.collect() if r[KEY] is not None}
+    steps = [(kind, source.filter(F.col(KEY) == first[kind])) for kind in ("matched", "held", "new") if kind in first]
+    rest = source.filter(~F.coalesce(F.col(KEY).isin(list(first.values())), F.lit(False)))
+    if not rest.isEmpty():
+        steps.append(("rest", rest))
+    report = []
+    for name, rows in steps:
+        done = table.merge(rows, KEY, matched_if=NAMED_TARGET)
+        report.append((name, done["updated"], done["held"], done["inserted"], done["files"], done["rewritten"]))
+    return spark.createDataFrame(
+        report, "update STRING, updated BIGINT, held BIGINT, inserted BIGINT, files BIGINT, files_rewritten BIGINT")
+
+
+def devices_vacuum(spark: SparkSession, root: str, now: str = "2026-07-01 00:00:00", retention_hours: int = 168,
+                   rows_per_file: int = 1_000_000) -> DataFrame:
+    """Free the storage of device table versions replaced over ``retention_hours`` before ``now`` (UTC).
+
+    The table gets one version per batch, published at the batch's latest
+    reading. Returns every version with its row count as read after the purge;
+    removed ones have none.
+    """
+    batches = [b for (b,) in read_table(spark, root, "device_readings").select("batch_no").distinct().orderBy("batch_no").collect()]
+    table = _stored_by_device(spark, readings(spark, root, batches[0] if batches else 0), "devices-vacuum", rows_per_file)
+    for b in batches[1:]:
+        batch = readings(spark, root, b)
+        table.merge(batch, KEY, matched_if=NAMED_TARGET, published_at=batch.agg(F.max("reading_time")).scalar())
+    table.purge(utc_timestamp(now) - F.make_dt_interval(hours=F.lit(retention_hours)))
+    counts = None
+    for version in table.readable():
+        count = table.read(version).agg(F.count("*").alias("rows")).withColumn("version", F.lit(version))
+        counts = count if counts is None else counts.unionByName(count)
+    return table.history().join(counts, "version", "left").select(
+        "version", "published_at", "replaced_at", F.col("rows").isNotNull().alias("readable"), "rows")
+
+
 def device_reading_series(spark: SparkSession, root: str) -> DataFrame:
     """Per device one array of values and one of [humidity, value] readings, aligned over all batches.
 
@@ -225,3 +280,14 @@ SELECT g.device_id, list(r.value ORDER BY g.batch_no) AS "values",
 FROM grid g LEFT JOIN device_readings r ON r.device_id = g.device_id AND r.batch_no = g.batch_no
 GROUP BY g.device_id
 """
+
+DEVICES_VACUUM_SQL = """
+WITH published AS (
+  SELECT batch_no, CAST(row_number() OVER (ORDER BY batch_no) - 1 AS INTEGER) AS version, max(reading_time) AS published_at
+  FROM device_readings GROUP BY batch_no),
+spans AS (SELECT *, lead(published_at) OVER (ORDER BY version) AS replaced_at FROM published),
+kept AS (SELECT *, coalesce(replaced_at >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 168 HOUR, true) AS readable FROM spans)
+SELECT version, published_at, replaced_at, readable,
+       CASE WHEN readable THEN (SELECT count(DISTINCT device_id) FROM device_readings d WHERE d.batch_no <= k.batch_no) END AS rows
+FROM kept k
+"""

@@ -55,17 +55,15 @@ def table_profile(table: DataFrame) -> DataFrame:
             .select("column_name", F.col("position").cast("int"), "data_type", "rows", "nulls", "files", "bytes"))
 
 
-def compact(spark: SparkSession, table: str, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Rewrite table ``table`` into files near ``target_file_bytes`` and publish it.
+def write_compacted(table: DataFrame, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> None:
+    """Write the rows of a file-based table to ``path`` in files near ``target_file_bytes``.
 
     Spark's file reader already packs small files into read partitions up to
     ``spark.sql.files.maxPartitionBytes``; reading with that limit set to the
     target size and writing one file per read partition compacts the table
-    with no shuffle. Rows are unchanged, as a bag. The new files are
-    published in one step, so readers see either the old or the new files.
+    with no shuffle. Rows are unchanged, as a bag.
     """
-    token = f"compact-{uuid.uuid4().hex[:12]}"
-    path = version_path(root, table, token)
+    spark = table.sparkSession
     settings = {
         "spark.sql.files.maxPartitionBytes": str(target_file_bytes),
         "spark.sql.files.openCostInBytes": "0",
@@ -76,13 +74,24 @@ def compact(spark: SparkSession, table: str, root: str, target_file_bytes: int =
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        spark.table(table).write.parquet(path)
+        table.write.parquet(path)
     finally:
         for k, v in saved.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def compact(spark: SparkSession, table: str, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Rewrite table ``table`` into files near ``target_file_bytes`` and publish it.
+
+    The new files are published in one step, so readers see either the old or
+    the new files.
+    """
+    token = f"compact-{uuid.uuid4().hex[:12]}"
+    path = version_path(root, table, token)
+    write_compacted(spark.table(table), path, target_file_bytes)
     return publish(spark.read.parquet(path), table, root, version=token)
 
 

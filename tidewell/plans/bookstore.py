@@ -18,14 +18,16 @@ tables as one refresh over all files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewell.operators.maintenance import write_compacted
 from tidewell.operators.quality import expect
-from tidewell.operators.tables import publish
+from tidewell.operators.tables import point_table, publish, version_path
 from tidewell.plans.books import FEED_ONLY, KEY, PAYLOAD, SEQUENCE, author_counts, is_delete
 from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders, explode_items
 from tidewell.plans.sales import books_sales_view
@@ -36,6 +38,15 @@ from tidewell.streaming.sinks import append_to, run_once
 
 CUSTOMERS_SCHEMA = "customer_id BIGINT, email STRING, profile STRING, updated TIMESTAMP"
 ITEMS_TYPE = "array<struct<book_id:string,quantity:int,subtotal:double>>"
+# The stored tables of the flow and the descriptions they carry in the catalog.
+DESCRIPTIONS = {
+    "orders_raw": "The raw books orders, ingested from orders-raw",
+    "customers": "The customers lookup table, ingested from customers-json",
+    "orders_cleaned": "The cleaned books orders with valid order_id",
+    "books_bronze": "The raw books data, ingested from CDC feed",
+    "books_silver": None,
+    "author_counts_state": "Number of books per author",
+}
 
 
 @dataclass(frozen=True)
@@ -237,6 +248,74 @@ def orders_once_stream(spark: SparkSession, source: str, schema: StructType, wh:
     return _finish(append_to(once, wh.path("orders_deduplicated"), wh.checkpoint("orders_deduplicated")), wait)
 
 
+# ---------------------------------------------------------------- named tables
+
+
+def _show_orders_raw(spark: SparkSession, wh: Warehouse) -> None:
+    """(Re)create ``orders_raw``: the last compacted copy, and the files that the stream has added since.
+
+    The stream and its readers go on with the small files, whose folder must
+    not change under them. A copy is named for the time of the latest file it
+    covers; Spark skips files up to that time by their listing alone.
+    """
+    files = wh.table("orders_raw_files")
+    schema = bronze_schema(spark, wh, "orders_raw")
+    point_table(spark, files, wh.path("orders_raw"), schema)
+    copies = [r.tableName for r in spark.sql(f"SHOW TABLES IN {wh.database} LIKE 'orders_raw_until_*'").collect()]
+    text = f"SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {files}"
+    if copies:
+        copy = max(copies, key=lambda name: int(name.rsplit("_", 1)[1]))
+        held = spark.table(wh.table(copy)).columns
+        columns = [f"`{f.name}`" if f.name in held else f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields]
+        text += (f" WHERE _metadata.file_modification_time > timestamp_micros({copy.rsplit('_', 1)[1]})"
+                 f" UNION ALL SELECT {', '.join(columns)} FROM {wh.table(copy)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {wh.table('orders_raw')} COMMENT '{DESCRIPTIONS['orders_raw']}' AS {text}")
+
+
+def compact_orders_raw(spark: SparkSession, wh: Warehouse, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Compact ``orders_raw`` between two refreshes; later refreshes go on adding to it under the same name.
+
+    Readers of the name switch to the compacted files in one step.
+    """
+    latest = read_bronze(spark, wh, "orders_raw").agg(F.unix_micros(F.max("_metadata.file_modification_time"))).first()[0]
+    copy = wh.table(f"orders_raw_until_{latest}")
+    if latest is not None and not spark.catalog.tableExists(copy):
+        path = version_path(wh.root, copy, uuid.uuid4().hex)
+        rows = spark.table(wh.table("orders_raw"))
+        write_compacted(rows, path, target_file_bytes)
+        point_table(spark, copy, path, rows.schema)
+    _show_orders_raw(spark, wh)
+    return spark.table(wh.table("orders_raw"))
+
+
+def name_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Let SQL find every stored table of the flow by name, with its description and its latest rows."""
+    _show_orders_raw(spark, wh)
+    point_table(spark, wh.table("books_bronze"), wh.path("books_bronze"), bronze_schema(spark, wh, "books_bronze"))
+    cleaned = wh.table("orders_cleaned")
+    if spark.catalog.tableExists(cleaned):
+        spark.catalog.refreshTable(cleaned)
+    elif path_exists(spark, wh.path("orders_cleaned")):
+        # Each micro-batch has a folder of its own.
+        spark.catalog.createTable(cleaned, path=wh.path("orders_cleaned"), source="parquet",
+                                  schema=read_orders_cleaned(spark, wh).schema, recursiveFileLookup="true")
+    for name, text in DESCRIPTIONS.items():
+        if text and name != "orders_raw" and spark.catalog.tableExists(wh.table(name)):
+            spark.sql(f"COMMENT ON TABLE {wh.table(name)} IS '{text}'")
+
+
+def list_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Name, stored description and row count of every stored table of the flow."""
+    lines = None
+    for name in DESCRIPTIONS:
+        if spark.catalog.tableExists(wh.table(name)):
+            text = spark.catalog.getTable(wh.table(name)).description
+            line = spark.table(wh.table(name)).agg(F.count("*").alias("rows")).select(
+                F.lit(name).alias("table_name"), F.lit(text).cast("string").alias("description"), "rows")
+            lines = line if lines is None else lines.unionByName(line)
+    return lines
+
+
 # ---------------------------------------------------------------- refresh
 
 
@@ -262,6 +341,7 @@ def refresh_bookstore(spark: SparkSession, landing_root: str, warehouse_root: st
     silver = spark.table(wh.table("books_silver"))
     gold = publish(author_counts(silver), wh.table("author_counts_state"), wh.root)
     register_books_sales(spark, wh)
+    name_tables(spark, wh)
     return gold
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tidewell.plans import customers, orders, sales
+from tidewell.plans import author_revenue, customers, orders, sales
 from tests.conftest import assert_same, rows_of
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (orders.orders_avro_round_trip, orders.ORDERS_ROUND_TRIP_SQL),
     (orders.orders_orc_round_trip, orders.ORDERS_ROUND_TRIP_SQL),
     (sales.order_items_book_version, sales.ORDER_ITEMS_BOOK_VERSION_SQL),
+    (sales.books_bought_together, sales.BOOKS_BOUGHT_TOGETHER_SQL),
+    (author_revenue.author_revenue_changes, author_revenue.AUTHOR_REVENUE_CHANGES_SQL),
     (sales.books_sales, sales.BOOKS_SALES_SQL),
     (sales.book_units_sold, sales.BOOK_UNITS_SOLD_SQL),
     (sales.author_revenue, sales.AUTHOR_REVENUE_SQL),

@@ -251,7 +251,7 @@ def orders_once_stream(spark: SparkSession, source: str, schema: StructType, wh:
 # ---------------------------------------------------------------- named tables
 
 
-def _show_orders_raw(spark: SparkSession, wh: Warehouse) -> None:
+def show_orders_raw(spark: SparkSession, wh: Warehouse) -> None:
     """(Re)create ``orders_raw``: the last compacted copy, and the files that the stream has added since.
 
     The stream and its readers go on with the small files, whose folder must
@@ -284,13 +284,13 @@ def compact_orders_raw(spark: SparkSession, wh: Warehouse, target_file_bytes: in
         rows = spark.table(wh.table("orders_raw"))
         write_compacted(rows, path, target_file_bytes)
         point_table(spark, copy, path, rows.schema)
-    _show_orders_raw(spark, wh)
+    show_orders_raw(spark, wh)
     return spark.table(wh.table("orders_raw"))
 
 
 def name_tables(spark: SparkSession, wh: Warehouse) -> None:
     """Let SQL find every stored table of the flow by name, with its description and its latest rows."""
-    _show_orders_raw(spark, wh)
+    show_orders_raw(spark, wh)
     point_table(spark, wh.table("books_bronze"), wh.path("books_bronze"), bronze_schema(spark, wh, "books_bronze"))
     cleaned = wh.table("orders_cleaned")
     if spark.catalog.tableExists(cleaned):

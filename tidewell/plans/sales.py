@@ -8,13 +8,14 @@ combines its items map-side, so no task receives that book's items whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.cdc import END_AT, START_AT
-from tidewell.functions.time import utc_month_of_epoch
+from tidewell.functions.time import utc_day, utc_month_of_epoch
 from tidewell.plans.books import BOOKS_SCD2_HISTORY_SQL, books_scd2_history, books_silver
 from tidewell.plans.orders import order_items
+from tidewell.plans.receipt_refresh import sales_once
 from tidewell.sources.tables import read_table
 
 
@@ -71,6 +72,47 @@ def sales_per_title(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("sales").alias("sales"), F.sum("quantity").cast("bigint").alias("quantity")))
 
 
+def books_bought_together(spark: SparkSession, root: str, companions: int = 10) -> DataFrame:
+    """For each current book, the ``companions`` other books that most orders hold together with it.
+
+    An order's books are gathered once and each pair is counted in one
+    direction, so a best-seller's orders are never joined with each other.
+    """
+    books = books_silver(spark, root).select("book_id", "title")
+    bought = (read_table(spark, root, "order_feed").filter("order_id IS NOT NULL")
+              .select("order_id", F.explode("books.book_id").alias("book_id")).join(books, "book_id", "left_semi"))
+    baskets = bought.groupBy("order_id").agg(F.array_sort(F.collect_set("book_id")).alias("basket"))
+    pairs = baskets.select("basket", F.posexplode("basket").alias("place", "a")).select(
+        "a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    both_ways = counted.select("together", F.inline(F.array(
+        F.struct(F.col("a").alias("book_id"), F.col("b").alias("companion_id")),
+        F.struct(F.col("b").alias("book_id"), F.col("a").alias("companion_id")))))
+    order = Window.partitionBy("book_id").orderBy(F.desc("together"), "companion_id")
+    best = both_ways.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= companions)
+    titles = books.select(F.col("book_id").alias("companion_id"), F.col("title").alias("companion_title"))
+    return best.join(titles, "companion_id").select("book_id", "rank", "companion_id", "companion_title", "together")
+
+
+def bookstore_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each book per month, from online orders and from receipts side by side.
+
+    Orders and sales that were delivered several times count once. Each source
+    is summed per book and month before the two meet.
+    """
+    feed = read_table(spark, root, "order_feed").filter("order_id IS NOT NULL")
+    orders = feed.dropDuplicates([c for c in feed.columns if c != "batch_no"])
+    items = orders.select(utc_month_of_epoch(F.col("order_timestamp")).alias("month"), F.explode("books").alias("item"))
+    ordered = items.select("item.book_id", "month", F.col("item.quantity").alias("order_units"), F.lit(0).alias("receipt_units"))
+    receipts = sales_once(read_table(spark, root, "landing_lines")).select(
+        "book_id", F.trunc(utc_day(F.col("sale_date")), "month").alias("month"), F.lit(0).alias("order_units"),
+        F.col("quantity").alias("receipt_units"))
+    units = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("order_units", "receipt_units")]
+    sums = ordered.unionByName(receipts).groupBy("book_id", "month").agg(*units)
+    return sums.join(books_silver(spark, root).select("book_id", "title"), "book_id", "left").select(
+        "book_id", "month", "title", "order_units", "receipt_units")
+
+
 # Reference SQL (DuckDB over the tables as views).
 _SILVER = """
 (SELECT book_id, title, author, category, price FROM (
@@ -140,3 +182,14 @@ SELECT i.order_id, i.order_time, i.item.book_id, i.item.quantity AS item_quantit
 FROM items i LEFT JOIN versions v ON v.book_id = i.item.book_id AND v."__START_AT" <= i.order_time
  AND (v."__END_AT" IS NULL OR i.order_time < v."__END_AT")
 """
+
+BOOKS_BOUGHT_TOGETHER_SQL = f"""
+WITH bought AS (SELECT DISTINCT order_id, book_id FROM {_ITEMS} WHERE book_id IN (SELECT book_id FROM {_SILVER})),
+pairs AS (
+  SELECT a.book_id, b.book_id AS companion_id, count(*) AS together
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.book_id <> b.book_id GROUP BY ALL)
+SELECT p.book_id, CAST(row_number() OVER (PARTITION BY p.book_id ORDER BY together DESC, companion_id) AS INTEGER) AS rank,
+       companion_id, s.title AS companion_title, together
+FROM pairs p JOIN {_SILVER} s ON s.book_id = companion_id
+QUALIFY rank <= 10
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.merge import merge
-from tidewell.sources.files import path_exists, qualify, source_path
+from tidewell.sources.files import finished_folders, qualify, source_path
 
 _LIST = "file STRING, rows BIGINT, published_at TIMESTAMP"
 
@@ -40,14 +40,7 @@ class VersionedTable:
 
     def _numbers(self, kind: str) -> list[int]:
         """Numbers of the finished folders ``<kind>/version=<n>``."""
-        folder = f"{self.root}/{kind}"
-        if not path_exists(self.spark, folder):
-            return []
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(int(n.split("=")[1]) for n in names
-                      if n.startswith("version=") and path_exists(self.spark, f"{folder}/{n}/_SUCCESS"))
+        return sorted(int(n.split("=")[1]) for n in finished_folders(self.spark, f"{self.root}/{kind}"))
 
     def readable(self) -> list[int]:
         """Numbers of the versions that can be read."""

@@ -31,7 +31,7 @@ from tidewell.operators.tables import point_table, publish, version_path
 from tidewell.plans.books import FEED_ONLY, KEY, PAYLOAD, SEQUENCE, author_counts, is_delete
 from tidewell.plans.orders import CLEANED_COLUMNS, VALID_ORDER_NUMBER, customer_lookup, enrich_orders, explode_items
 from tidewell.plans.sales import books_sales_view
-from tidewell.sources.files import path_exists
+from tidewell.sources.files import finished_folders, path_exists
 from tidewell.streaming.cdc import apply_changes_log_stream, apply_changes_stream, history_stream, log_current
 from tidewell.streaming.files import follow_schema, load_schema, stream_files
 from tidewell.streaming.sinks import append_to, run_once
@@ -167,8 +167,45 @@ def clean_orders_stream(spark: SparkSession, wh: Warehouse, raw_schema: StructTy
     return _finish(query, wait)
 
 
+def _cleaned_sql(spark: SparkSession, wh: Warehouse) -> str:
+    """``orders_cleaned`` as SQL: the last finished full refresh, if any, and the micro-batches after it."""
+    columns = ", ".join(CLEANED_COLUMNS)
+    text = f"SELECT {columns} FROM parquet.`{wh.path('orders_cleaned')}`"
+    full = [tuple(int(part) for part in name.split("-")) for name in finished_folders(spark, wh.path("orders_cleaned_full"))]
+    if full:
+        last, run = max(full)
+        text += f" WHERE batch_id > {last} UNION ALL SELECT {columns} FROM parquet.`{wh.path('orders_cleaned_full')}/{last}-{run}`"
+    return text
+
+
 def read_orders_cleaned(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.parquet(wh.path("orders_cleaned")).select(*CLEANED_COLUMNS)
+    return spark.sql(_cleaned_sql(spark, wh))
+
+
+def show_orders_cleaned(spark: SparkSession, wh: Warehouse) -> None:
+    """Point the name ``orders_cleaned`` at the table's present parts, in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {wh.table('orders_cleaned')} COMMENT '{DESCRIPTIONS['orders_cleaned']}' AS {_cleaned_sql(spark, wh)}")
+
+
+def refresh_orders_in_full(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Enrich every order received so far anew, with the customers lookup now in force.
+
+    The rebuilt rows take the place of the stored ones once their folder is
+    complete; until then, and if the job breaks off, readers see the old ones.
+    New files may follow only afterwards. Returns ``through_batch``,
+    ``input_rows``, ``dropped`` and ``written`` of the refresh.
+    """
+    schema = bronze_schema(spark, wh, "orders_raw")
+    clean_orders_stream(spark, wh, schema)  # takes in what has arrived, so no order falls between the two
+    last = spark.read.parquet(wh.path("orders_cleaned")).agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    run = sum(name.startswith(f"{last}-") for name in finished_folders(spark, wh.path("orders_cleaned_full")))
+    checked, observation = expect(typed_orders(read_bronze(spark, wh, "orders_raw")), [VALID_ORDER_NUMBER], f"orders_full_{last}_{run}")
+    enrich_orders(checked, spark.table(wh.table("customers_enrichment"))).write.mode("overwrite").parquet(
+        f"{wh.path('orders_cleaned_full')}/{last}-{run}")
+    show_orders_cleaned(spark, wh)
+    rows, dropped = int(observation.get["rows"]), int(observation.get[VALID_ORDER_NUMBER.name])
+    return spark.createDataFrame([(last, rows, dropped, rows - dropped)], "through_batch BIGINT, input_rows BIGINT, dropped BIGINT, written BIGINT")
 
 
 def read_quality_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -292,15 +329,10 @@ def name_tables(spark: SparkSession, wh: Warehouse) -> None:
     """Let SQL find every stored table of the flow by name, with its description and its latest rows."""
     show_orders_raw(spark, wh)
     point_table(spark, wh.table("books_bronze"), wh.path("books_bronze"), bronze_schema(spark, wh, "books_bronze"))
-    cleaned = wh.table("orders_cleaned")
-    if spark.catalog.tableExists(cleaned):
-        spark.catalog.refreshTable(cleaned)
-    elif path_exists(spark, wh.path("orders_cleaned")):
-        # Each micro-batch has a folder of its own.
-        spark.catalog.createTable(cleaned, path=wh.path("orders_cleaned"), source="parquet",
-                                  schema=read_orders_cleaned(spark, wh).schema, recursiveFileLookup="true")
+    if path_exists(spark, wh.path("orders_cleaned")):
+        show_orders_cleaned(spark, wh)
     for name, text in DESCRIPTIONS.items():
-        if text and name != "orders_raw" and spark.catalog.tableExists(wh.table(name)):
+        if text and name not in ("orders_raw", "orders_cleaned") and spark.catalog.tableExists(wh.table(name)):
             spark.sql(f"COMMENT ON TABLE {wh.table(name)} IS '{text}'")
 
 

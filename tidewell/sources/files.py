@@ -55,6 +55,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` that a job wrote to the end (they have its success marker)."""
+    if not path_exists(spark, root):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(n for n in names if path_exists(spark, f"{root.rstrip('/')}/{n}/_SUCCESS"))
+
+
 def source_path() -> Column:
     """Path of the file a row was read from, as listings spell it (the metadata column encodes spaces and the like)."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -11,6 +11,7 @@ LAZY_JOBS = [
     orders.orders_unmatched_customers, orders.daily_orders, orders.orders_late_arrivals, orders.orders_key_check,
     orders.orders_violation_counts, orders.orders_quality_per_refresh, orders.orders_parquet_in_place,
     sales.books_sales, sales.book_units_sold, sales.author_revenue, sales.category_sales, sales.sales_per_title,
+    sales.books_bought_together, sales.bookstore_monthly_sales,
     customers.customer_profile_fields, customers.customer_homepage_url, customers.author_name_length,
     customers.catalog_key_check,
     devices.devices_merge_update_columns, devices.devices_merge_insert_columns, devices.devices_merge_outcome,

@@ -5,7 +5,10 @@ micro-batch reach the batch result."""
 import json
 import os
 import tempfile
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidewell.plans import bookstore
@@ -14,6 +17,7 @@ from tidewell.plans.catalog import sorted_stream_is_refused
 from tidewell.session import run_database, workspace
 from tidewell.streaming.cdc import apply_changes_stream
 from tidewell.streaming.files import stream_files
+from tidewell.streaming.log import StreamLog, read_failures, read_reports, rows_per_refresh
 from tidewell.streaming.sinks import append_to, progress_frame, publish_each_trigger, run_once
 from tests.conftest import rows_of
 from tests.test_cdc import EXAMPLE
@@ -132,3 +136,39 @@ def test_tied_changes_compare_title_before_author(spark):
                                    "row_status STRING, row_time STRING, title STRING")
     won = cdc.apply_changes(bookstore.typed_book_changes(bronze), "book_id", "row_time", except_columns=["row_status", "batch_no"])
     assert rows_of(won.select("title", "author")) == [("Z", "A")]
+
+
+def test_log_reports_batches_while_the_stream_runs_and_failures(spark):
+    root = tempfile.mkdtemp(prefix="log-")
+    landing, path = os.path.join(root, "in"), os.path.join(root, "log")
+    for i in range(3):
+        land(landing, f"{i}.json", [{"k": "x", "v": v} for v in range(i + 1)], i)
+    seen = []
+
+    def watch(batch, batch_id):
+        batch.write.mode("overwrite").parquet(os.path.join(root, f"out-{batch_id}"))
+        deadline = time.time() + 60
+        while batch_id and not os.path.exists(os.path.join(path, "_SUCCESS")) and time.time() < deadline:
+            time.sleep(0.1)
+        seen.append(read_reports(spark, path).count() if batch_id else 0)
+        if batch_id == 2:
+            raise ValueError("no room left")  # made up for the test
+
+    def run(refresh, step):
+        with StreamLog(spark, path, "shop") as log:
+            log.refresh = refresh
+            stream = stream_files(spark, landing, "json", SCHEMA, max_files_per_trigger=1)
+            query = (stream.writeStream.queryName("shop.items").option("checkpointLocation", os.path.join(root, "ck"))
+                     .foreachBatch(step).trigger(availableNow=True).start())
+            query.awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(0, watch)
+    assert seen[1] >= 1
+    assert [(r.table_name, r.refresh) for r in read_failures(spark, path).collect()] == [("items", 0)]
+    assert "no room left" in read_failures(spark, path).first().error
+    run(1, lambda batch, batch_id: batch.write.mode("overwrite").parquet(os.path.join(root, f"out-{batch_id}")))
+    assert rows_of(rows_per_refresh(spark, path).select("table_name", "refresh", "input_rows")) == [("items", 0, 3), ("items", 1, 3)]
+    again = read_reports(spark, path).withColumns({"reported_at": F.current_timestamp(), "error": F.lit(None).cast("string")})
+    again.write.mode("append").parquet(path)  # as if the batches had been repeated after a crash
+    assert rows_per_refresh(spark, path).agg(F.sum("input_rows")).first()[0] == 6

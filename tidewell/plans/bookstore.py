@@ -87,7 +87,7 @@ def ingest_orders_raw(spark: SparkSession, landing: str, wh: Warehouse, max_file
     """
     schema = follow_schema(spark, landing, "json", wh.checkpoint("orders_raw") + "_schema")
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
-    return _finish(append_to(stream, wh.path("orders_raw"), wh.checkpoint("orders_raw")), wait)
+    return _finish(append_to(stream, wh.path("orders_raw"), wh.checkpoint("orders_raw"), query_name=wh.table("orders_raw")), wait)
 
 
 def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None,
@@ -95,7 +95,7 @@ def ingest_books_bronze(spark: SparkSession, landing: str, wh: Warehouse, max_fi
     """Stream new book change files into ``books_bronze``, every value kept as text."""
     schema = follow_schema(spark, landing, "json", wh.checkpoint("books_bronze") + "_schema", typed=False)
     stream = stream_files(spark, landing, "json", schema, max_files_per_trigger=max_files_per_trigger)
-    return _finish(append_to(stream, wh.path("books_bronze"), wh.checkpoint("books_bronze")), wait)
+    return _finish(append_to(stream, wh.path("books_bronze"), wh.checkpoint("books_bronze"), query_name=wh.table("books_bronze")), wait)
 
 
 def bronze_schema(spark: SparkSession, wh: Warehouse, name: str) -> StructType:
@@ -162,7 +162,7 @@ def clean_orders_stream(spark: SparkSession, wh: Warehouse, raw_schema: StructTy
         log.withColumn("written", F.col("input_rows") - F.col("dropped")) \
             .write.mode("overwrite").parquet(f"{wh.path('orders_quality_log')}/batch={batch_id}")
 
-    query = (source.writeStream.option("checkpointLocation", wh.checkpoint("orders_cleaned"))
+    query = (source.writeStream.queryName(wh.table("orders_cleaned")).option("checkpointLocation", wh.checkpoint("orders_cleaned"))
              .foreachBatch(step).trigger(availableNow=True).start())
     return _finish(query, wait)
 
@@ -232,7 +232,7 @@ def books_silver_stream(spark: SparkSession, wh: Warehouse, schema: StructType,
     query = apply_changes_stream(
         typed_book_changes(source), keys=[KEY], sequence_by=SEQUENCE, state_table=wh.table("books_state"),
         current_table=wh.table("books_silver"), root=wh.root, checkpoint=wh.checkpoint("books_silver"),
-        delete_when=is_delete(), except_columns=[c for c in FEED_ONLY if c != "batch_no"])
+        query_name=wh.table("books_silver"), delete_when=is_delete(), except_columns=[c for c in FEED_ONLY if c != "batch_no"])
     return _finish(query, wait)
 
 

@@ -109,7 +109,8 @@ def _publish_point(spark: SparkSession, batch: DataFrame, sequence_by: str, afte
 def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by: str, state_table: str,
                          current_table: str, root: str, checkpoint: str, delete_when: Column | None = None,
                          truncate_when: Column | None = None, except_columns: Sequence[str] = (),
-                         available_now: bool = True, buckets: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, buckets: int | None = None,
+                         query_name: str | None = None) -> StreamingQuery:
     """Start the streaming application of a change feed (see the module notes)."""
     spark = changes.sparkSession
 
@@ -119,6 +120,8 @@ def apply_changes_stream(changes: DataFrame, *, keys: Sequence[str], sequence_by
                     truncate_when=truncate_when, except_columns=except_columns, buckets=buckets)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    if query_name:
+        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -41,7 +41,7 @@ def test_exact_copies_match_grouping(spark, texts):
     ascii_lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     groups = Counter(map(ascii_lower, texts + [texts[0]]))
     for keep, best in (("largest", max), ("smallest", min)):
-        for r in exact.exact_copies(docs, keep, fan_in=2).collect():
+        for r in exact.exact_copies(docs, keep, runs=3).collect():
             same = [i for i, t in enumerate(texts) if ascii_lower(t) == ascii_lower(texts[r.doc_id])]
             assert (r.keep_id, r.group_size) == (best(same), groups[ascii_lower(texts[r.doc_id])])
             assert r.kept == (r.doc_id == r.keep_id)

@@ -68,19 +68,19 @@ def test_rerun_of_applied_merges_changes_nothing(spark, medium):
 
 
 def test_zorder_files_cover_narrow_ranges(spark, medium):
-    df = devices.devices_zorder(spark, medium, num_files=8)
+    df = devices.devices_zorder(spark, medium)
     per_file = (df.groupBy(F.col("_metadata.file_path"))
                 .agg(F.min("device_id").alias("lo"), F.max("device_id").alias("hi"),
                      F.min("reading_time").alias("t0"), F.max("reading_time").alias("t1")).collect())
-    assert len(per_file) == 8
+    assert len(per_file) == 16
     ids = df.agg(F.min("device_id"), F.max("device_id")).first()
     span = ids[1] - ids[0]
     narrow = [r for r in per_file if (r.hi - r.lo) < span * 0.75]
-    assert len(narrow) >= 4
+    assert len(narrow) >= 12
 
 
 def test_zorder_filters_touch_few_files(spark, medium):
-    df = devices.devices_zorder(spark, medium, num_files=8)
+    df = devices.devices_zorder(spark, medium)
     files = F.col("_metadata.file_path")
     some_device = df.select(F.min("device_id")).first()[0]
     one_device = df.filter(F.col("device_id") == some_device).select(files).distinct().count()

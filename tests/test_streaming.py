@@ -18,7 +18,7 @@ from tidewell.session import run_database, workspace
 from tidewell.streaming.cdc import apply_changes_stream
 from tidewell.streaming.files import stream_files
 from tidewell.streaming.log import StreamLog, read_failures, read_reports, rows_per_refresh
-from tidewell.streaming.sinks import append_to, progress_frame, publish_each_trigger, run_once
+from tidewell.streaming.sinks import append_to, publish_each_trigger, run_once
 from tests.conftest import rows_of
 from tests.test_cdc import EXAMPLE
 
@@ -40,7 +40,7 @@ def test_restart_loads_no_file_twice(spark):
     land(landing, "a.json", [{"k": "x", "v": 1}, {"k": "x", "v": 1}], 0)
     land(landing, "b.json", [{"k": "y", "v": 2}], 1)
     first = run_once(append_to(stream_files(spark, landing, "json", SCHEMA, max_files_per_trigger=1), out, ck))
-    assert [r.num_input_rows for r in progress_frame(spark, first).orderBy("batch_id").collect()] == [2, 1]
+    assert [p.numInputRows for p in first.recentProgress if p.numInputRows] == [2, 1]
     land(landing, "c.json", [{"k": "x", "v": None}], 2)
     run_once(append_to(stream_files(spark, landing, "json", SCHEMA), out, ck))
     assert rows_of(spark.read.parquet(out)) == sorted([("x", 1), ("x", 1), ("y", 2), ("x", None)], key=repr)

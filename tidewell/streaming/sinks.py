@@ -1,5 +1,5 @@
 """Stream sinks and run control: append to a table, republish a complete
-result after every trigger, run until the input is drained, report progress.
+result after every trigger, run until the input is drained.
 """
 
 from __future__ import annotations
@@ -21,15 +21,9 @@ def batch_version(spark: SparkSession, batch_id: int) -> str:
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id:06d}"
 
 
-def keep_all_progress(spark: SparkSession) -> None:
-    """Let queries started from now on keep every progress report, not only the latest 100."""
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
-
-
 def append_to(df: DataFrame, path: str, checkpoint: str, *, query_name: str | None = None,
               processing_time: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch to the Parquet folder ``path`` (exactly once, through the sink's log)."""
-    keep_all_progress(df.sparkSession)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if query_name:
@@ -54,7 +48,6 @@ def publish_each_trigger(df: DataFrame, table: str, root: str, checkpoint: str,
         if after_publish is not None:
             after_publish(published, batch_id)
 
-    keep_all_progress(df.sparkSession)
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     writer = _trigger(writer, processing_time, available_now)
@@ -75,26 +68,8 @@ def run_once(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def progress_frame(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch that read data: ``batch_id``, ``num_input_rows``, ``duration_ms``, ``is_active``.
-
-    Built from the query's recent progress reports (a bounded list kept by
-    Spark, one entry per micro-batch), not from data rows.
-    """
-    active = bool(query.isActive)
-    rows = []
-    for p in query.recentProgress:
-        n = int(p.get("numInputRows", 0) if isinstance(p, dict) else p.numInputRows)
-        if n <= 0:
-            continue
-        batch = p["batchId"] if isinstance(p, dict) else p.batchId
-        duration = (p["durationMs"] if isinstance(p, dict) else p.durationMs).get("triggerExecution", 0)
-        rows.append((int(batch), n, int(duration), active))
-    return spark.createDataFrame(rows, "batch_id BIGINT, num_input_rows BIGINT, duration_ms BIGINT, is_active BOOLEAN")
-
-
 def observed_total(query: StreamingQuery, observation: str, metric: str) -> int:
-    """Sum of a metric observed with ``DataFrame.observe`` over the query's recent micro-batches."""
+    """Sum of a metric observed with ``DataFrame.observe`` over the query's latest 100 micro-batches, which Spark keeps."""
     total = 0
     for p in query.recentProgress:
         metrics = p.get("observedMetrics", {}) if isinstance(p, dict) else (p.observedMetrics or {})

@@ -195,3 +195,10 @@ def test_filters_keep_columns_and_unmatched_rows(spark, texts):
     docs = made(spark, texts)
     for kept in (exact.drop_copies(docs), near.drop_near_copies(docs), quality_rules.sound_documents(docs), mixing.mix(docs)):
         assert kept.columns == docs.columns and kept.count() > 0
+
+
+def test_one_row_of_each_text_stays_where_ids_repeat(spark):
+    rows = [(1, "a"), (1, "a"), (1, "A"), (1, "b"), (2, "b"), (2, "c"), (3, "a"), (4, None), (5, ""), (6, "d"), (None, "e"), (None, "e")]
+    kept = exact.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, (r.text or "").lower()) for r in kept), key=str) == [
+        (1, "a"), (1, "b"), (2, "c"), (4, ""), (6, "d"), (None, "e"), (None, "e")]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +91,21 @@ def exact_copies(docs: DataFrame, keep: str = "smallest", runs: int = RUNS) -> D
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents without those whose text an other document stands for."""
-    dropped = exact_copies(docs, keep).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each text.
+
+    Where rows share an id, each is judged by its own text. Rows without an
+    id all stay.
+    """
+    verdicts = settle(exact_copies(docs, keep).select("doc_id", "kept", F.col("text_sha256").alias("_sha256")), "verdicts")
+    shared = settle(verdicts.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 AND doc_id IS NOT NULL").select("doc_id"), "shared_ids")
+    dropped = verdicts.filter("NOT kept").select("doc_id")
+    if shared.isEmpty():
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    alone = docs.join(dropped.union(shared), "doc_id", "left_anti")
+    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    rows = docs.join(shared, "doc_id", "left_semi").withColumn("_sha256", F.sha2(text, 256)).dropDuplicates(["doc_id", "_sha256"])
+    kept = rows.join(verdicts.filter("kept"), ["doc_id", "_sha256"], "left_semi")
+    return alone.select(*docs.columns).union(kept.select(*docs.columns))
 
 
 def documents_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ The centre and spread of the transformed statistics are estimated for every
 language and source by the minimum covariance determinant: the half of the
 documents that lies closest together decides, found by repeated concentration
 steps, so junk cannot widen the region that judges it. A document outside it
-(by Mahalanobis distance) is rejected. Small sources are judged by the region
-of their whole language, small languages by that of the whole corpus.
+(by Mahalanobis distance) is rejected. A region leans on the one around it: a
+source's on its language's, a language's on the corpus's, the more so the
+fewer documents it has.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from tidewell.llm.textstats import GRID, VECTOR, squared_distance, with_counts,
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-#: Sound documents that a source or language needs for a region of its own.
-LEAST_GROUP = 200
+#: A region counts as if it held this many documents of the wider region beside its own.
+BORROWED = 200
 #: The cell that all documents belong to.
 CORPUS = 0
 STEPS = 4
@@ -38,6 +39,12 @@ def _spread(rows: DataFrame) -> DataFrame:
     out = (rows.groupBy("cell").agg(F.count("*").cast("double").alias("n"), *[F.avg(VECTOR[i]).alias(f"m_{i}") for i in k], *sums)
            .withColumns({f"s_{i}_{j}": F.col(f"s_{i}_{j}") / F.col("n") - F.col(f"m_{i}") * F.col(f"m_{j}")
                          for i in k for j in range(i + 1)}))
+    return _factored(out)
+
+
+def _factored(out: DataFrame) -> DataFrame:
+    """Replace the covariances ``s_i_j`` by their Cholesky factor."""
+    k = range(len(VECTOR))
     for i in k:
         for j in range(i + 1):
             rest = F.col(f"s_{i}_{j}")
@@ -76,21 +83,33 @@ def robust_regions(rows: DataFrame) -> DataFrame:
     return settle(region.join(scale, "cell"), "regions")
 
 
-def _cells(counted: DataFrame) -> DataFrame:
-    """By ``own`` (language and source): the ``cell`` that judges its documents and the cells whose regions it ``feeds``.
+def _leaning(groups: DataFrame, moments: DataFrame, wider: DataFrame) -> DataFrame:
+    """Means and covariances of each of ``groups`` (cell, wide, n) with BORROWED documents of the region ``wide`` added.
 
-    A region is estimated from all sound documents of its source, language or corpus, whichever cell judges them.
+    They are those of the mixture, so a group far from its wider region gets a
+    wider one, not a shifted one. A group without sound documents takes the
+    wider region as it is.
     """
-    sized = settle(counted.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n")), "sources")
-    languages = settle(sized.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least")), "languages")
-    large, large_language = F.col("n") >= LEAST_GROUP, F.col("n_language") >= LEAST_GROUP
-    corpus = F.lit(CORPUS).cast("long")
-    any_small = not languages.filter(~large_language).isEmpty()
-    feeds = F.array(F.when(large, F.col("own")), F.when(large_language & (F.col("least") < LEAST_GROUP), F.col("language")),
-                    F.when(F.lit(any_small), corpus))
-    return settle(sized.join(languages, "language").select(
-        "own", F.when(large, F.col("own")).when(large_language, F.col("language")).otherwise(corpus).alias("cell"),
-        F.filter(feeds, lambda cell: cell.isNotNull()).alias("feeds")), "cells")
+    k = range(len(VECTOR))
+    stats = [c for c in moments.columns if c != "cell"]
+    both = (groups.join(moments, "cell", "left")
+            .join(wider.withColumnsRenamed({"cell": "wide"} | {c: f"w_{c}" for c in stats}), "wide"))
+    own, part = {c: F.coalesce(c, f"w_{c}") for c in stats}, BORROWED / (F.col("n") + BORROWED)
+    gap = [own[f"m_{i}"] - F.col(f"w_m_{i}") for i in k]
+    mixed = {c: own[c] + part * (F.col(f"w_{c}") - own[c]) for c in stats}
+    return both.select("cell", *[mixed[f"m_{i}"].alias(f"m_{i}") for i in k],
+                       *[(mixed[f"s_{i}_{j}"] + part * (1 - part) * gap[i] * gap[j]).alias(f"s_{i}_{j}") for i in k for j in range(i + 1)])
+
+
+def judging_regions(sources: DataFrame, regions: DataFrame) -> DataFrame:
+    """The region that judges each of ``sources`` (own, language, n), from the estimates of all cells."""
+    k = range(len(VECTOR))
+    products = {(i, j): sum((F.col(f"l_{i}_{h}") * F.col(f"l_{j}_{h}") for h in range(j + 1)), F.lit(0.0)) for i in k for j in range(i + 1)}
+    moments = regions.select("cell", *[f"m_{i}" for i in k], *[(F.col("scale") * p).alias(f"s_{i}_{j}") for (i, j), p in products.items()])
+    languages = sources.groupBy(F.col("language").alias("cell")).agg(F.sum("n").alias("n")).withColumn("wide", F.lit(CORPUS).cast("long"))
+    by_language = settle(_leaning(languages, moments, moments.filter(F.col("cell") == CORPUS)), "languages")
+    by_source = sources.select(F.col("own").alias("cell"), F.col("language").alias("wide"), "n")
+    return settle(_factored(_leaning(by_source, moments, by_language)), "sources").withColumnRenamed("cell", "own")
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -98,16 +117,17 @@ def judge(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty and fails the word limit; null languages and
     sources are groups of their own. The regions are estimated from documents
-    that pass the fixed limits, and every document is judged by one of them.
+    that pass the fixed limits; every document is judged by that of its source.
     """
     counted = settle(with_vector(with_counts(docs.select("doc_id", "text", "lang", "source"))).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) |
         (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
         .withColumns({"own": F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source")), "language": F.xxhash64("lang")})
         .drop("lang", "source"), "counts")
-    celled = counted.join(_cells(counted), "own").drop("own", "language")
-    regions = robust_regions(settle(celled.filter("NOT base_failed").select(F.explode("feeds").alias("cell"), *VECTOR), "vectors"))
-    return (celled.join(regions, "cell", "left").withColumn("distance", F.sqrt(_distance() / F.col("scale")))
+    sources = settle(counted.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n")), "groups")
+    cells = F.explode(F.array("own", "language", F.lit(CORPUS).cast("long"))).alias("cell")
+    regions = robust_regions(settle(counted.filter("NOT base_failed").select(cells, *VECTOR), "vectors"))
+    return (counted.join(judging_regions(sources, regions), "own", "left").withColumn("distance", F.sqrt(_distance()))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_documents, settle
+from tidewell.llm.common import if_small, read_documents, settle
 from tidewell.llm.textstats import GRID, VECTOR, squared_distance, with_counts, with_vector
 
 LEAST_WORDS = 20
@@ -74,11 +74,11 @@ def robust_regions(rows: DataFrame) -> DataFrame:
     region = start.withColumns({f"l_{i}_{j}": F.lit(LEAST_SPREAD * GRID if i == j else 0.0) for i in k for j in range(i + 1)})
     for _ in range(STEPS):
         region = settle(region, "regions")
-        near = rows.join(region, "cell").withColumn("near", F.round(F.log1p(_distance()) * 100)).select("cell", "near", *VECTOR)
+        near = rows.join(if_small(region), "cell").withColumn("near", F.round(F.log1p(_distance()) * 100)).select("cell", "near", *VECTOR)
         half = settle(near.groupBy("cell").agg(F.percentile("near", F.lit(0.5)).alias("half")), "halves")
-        region = _spread(near.join(half, "cell").filter("near <= half"))
+        region = _spread(near.join(if_small(half), "cell").filter("near <= half"))
     region = settle(region, "regions")
-    scale = rows.join(region, "cell").groupBy("cell").agg(
+    scale = rows.join(if_small(region), "cell").groupBy("cell").agg(
         F.greatest(F.lit(1.0), F.expm1(_percentile(_distance()) / 100) / CHI2_MEDIAN).alias("scale"))
     return settle(region.join(scale, "cell"), "regions")
 
@@ -127,7 +127,7 @@ def judge(docs: DataFrame) -> DataFrame:
     sources = settle(counted.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n")), "groups")
     cells = F.explode(F.array("own", "language", F.lit(CORPUS).cast("long"))).alias("cell")
     regions = robust_regions(settle(counted.filter("NOT base_failed").select(cells, *VECTOR), "vectors"))
-    return (counted.join(judging_regions(sources, regions), "own", "left").withColumn("distance", F.sqrt(_distance()))
+    return (counted.join(if_small(judging_regions(sources, regions)), "own", "left").withColumn("distance", F.sqrt(_distance()))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"))
 

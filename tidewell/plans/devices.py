@@ -92,10 +92,10 @@ def devices_merge_outcome(spark: SparkSession, root: str) -> DataFrame:
 
 
 def devices_zorder(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite all device readings clustered on device id and reading time, in at least 16 files."""
+    """Rewrite all device readings clustered on device id and reading time, in at least 8 files."""
     table, ws = _devices_table(spark, "devices-zorder")
     rows = read_table(spark, root, "device_readings")
-    return zorder_cluster(rows, table, ws, [KEY, "reading_time"], num_files=max(16, rows.count() // rows_per_file))
+    return zorder_cluster(rows, table, ws, [KEY, "reading_time"], num_files=max(8, rows.count() // rows_per_file))
 
 
 def devices_zorder_skipping(spark: SparkSession, root: str, rows_per_file: int = 20_000) -> DataFrame:

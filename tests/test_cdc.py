@@ -81,6 +81,14 @@ def test_next_in_sequence_matches_a_window(spark, tmp_path):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_links_between_slices_are_not_broadcast(spark):
+    rows = spark.range(200).selectExpr("id % 9 AS k", "id * 7 AS t")
+    linked = cdc.next_in_sequence(rows, ["k"], "t", "after", width=50)
+    assert linked.filter("after IS NOT NULL").count() == 191
+    linked.collect()
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 events = st.lists(
     st.tuples(st.integers(1, 4), st.sampled_from(["a", "b", None]), st.sampled_from(["x", "y"]),
               st.sampled_from(["INSERT", "UPDATE", "DELETE"]), st.integers(1, 6)),

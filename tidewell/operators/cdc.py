@@ -127,7 +127,8 @@ def next_in_sequence(df: DataFrame, keys: Sequence[str], order_col: str, out_col
     slice, and the last row of a slice takes its successor from the first row
     of the key's next slice, looked up in a table with one row per key and
     slice. Slices depend on the values alone, so a recomputed task agrees
-    with every other one.
+    with every other one. That table grows with the input, so it is merged
+    where it lies and never sent through the driver as a broadcast.
     """
     keys = list(keys)
     sliced = df.withColumn("_slice", F.floor(F.col(order_col).cast("double") / width))
@@ -138,7 +139,7 @@ def next_in_sequence(df: DataFrame, keys: Sequence[str], order_col: str, out_col
     same = F.col("_slice").eqNullSafe(F.col("_at"))
     for i, k in enumerate(keys):
         same = same & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
-    return (local.join(following, same, "left").withColumn(out_col, F.coalesce(out_col, "_next"))
+    return (local.join(following.hint("merge"), same, "left").withColumn(out_col, F.coalesce(out_col, "_next"))
             .select(*df.columns, out_col))
 
 

@@ -5,8 +5,10 @@ import heapq
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,14 @@ def test_equal_texts_share_a_shard_whatever_their_sources(spark):
     assert placed.groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1").isEmpty()
     sizes = [r[1] for r in placed.groupBy("shard").agg(F.sum("size")).collect()]
     assert len(sizes) == 4
+
+
+def test_counting_terms_holds_those_of_one_text_at_a_time():
+    texts = [" ".join(f"{i}t{k}" for k in range(300)).encode() for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    (counted,) = search._counted("doc_id", True)([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted.column("n").to_pylist() == [300] * len(texts)
+    assert peak < 3 * sum(map(len, texts))

@@ -41,12 +41,18 @@ def _counted(key: str, terms: bool):
     """Per row: its number of terms ``n`` and, with ``terms``, the distinct ones (a space between) and how often each occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms_of(t.as_buffer().to_pybytes()) for t in batch.column("text")]
-            columns = {key: batch.column(key), "n": pa.array(map(len, found), pa.int64())}
+            sizes, distinct, times = [], [], []
+            for text in batch.column("text"):  # one text at a time: its terms take many times its own memory
+                found = terms_of(text.as_buffer().to_pybytes())
+                sizes.append(len(found))
+                if terms:
+                    bag = Counter(found)
+                    distinct.append(b" ".join(bag))
+                    times.append(np.array([*bag.values()], np.int32).tobytes())
+            columns = {key: batch.column(key), "n": pa.array(sizes, pa.int64())}
             if terms:
-                bags = [Counter(f) for f in found]
-                columns["terms"] = pa.array([b" ".join(b) for b in bags], pa.binary()).cast(pa.string())
-                columns["times"] = pa.array([np.array([*b.values()], np.int32).tobytes() for b in bags], pa.binary())
+                columns["terms"] = pa.array(distinct, pa.binary()).cast(pa.string())
+                columns["times"] = pa.array(times, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
     return count
 

@@ -14,7 +14,7 @@ from tidewell.operators.ingest import copy_into, load_history, read_target
 from tidewell.operators.quality import Expectation, expect, violation_counts, check_key
 from tidewell.operators.tables import create_once, publish
 from tidewell.plans import receipts
-from tidewell.session import run_database, workspace
+from tidewell.session import listing_in_few_tasks, run_database, workspace
 from tidewell.sources.files import file_inventory, text_lines
 from tidewell.streaming.files import load_schema, pinned_schema, widen_schema
 from tests.conftest import rows_of
@@ -223,3 +223,21 @@ def test_a_load_that_died_while_writing_is_done_again(spark, tmp_path):
     (target / "_load_id=2").mkdir()
     assert receipts.receipts_copy_into(spark, str(landing), str(target)) == {"load_seq": 3, "files": 2, "rows": 2}
     assert receipts.receipts_table(spark, str(target)).count() == 2
+
+
+def test_csv_files_are_looked_up_in_few_tasks_and_lines_parsed_once(spark, tmp_path):
+    landing = tmp_path / "many"
+    landing.mkdir()
+    for i in range(70):
+        (landing / f"part {i:02d}.csv").write_text(f"sale_id,book_id,quantity\n{i},B{i},1\nsale_id,book_id,quantity\n\n{i},B,x,9\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    with listing_in_few_tasks(spark):
+        assert int(spark.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before
+    parsed = receipts.parse_csv_files(spark, [str(p) for p in sorted(landing.iterdir())], str(landing))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    got = sorted((r._source_file, r.sale_id, r.book_id, r.quantity) for r in parsed.collect() if r.sale_id is not None)
+    assert got == sorted((f"part {i:02d}.csv", i, b, q) for i in range(70) for b, q in ((f"B{i}", 1), ("B", None)))
+    # A header's text further down is a line like any other; its numbers are not of their type.
+    assert parsed.filter("sale_id IS NULL AND book_id = 'book_id' AND quantity IS NULL").count() == 70

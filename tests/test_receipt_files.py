@@ -2,6 +2,7 @@
 
 import re
 
+from tidewell.plans.receipt_refresh import parsed_lines
 from tidewell.plans.receipts import same_content
 
 
@@ -16,3 +17,12 @@ def test_copies_are_found_without_moving_contents(spark):
     assert {r.path: r.same_as for r in found.collect()} == {"a": "b", "b": "a", "c": "a", "d": None, "e": None}
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(found))
     assert moved and not any("content#" in columns for columns in moved)
+
+
+def test_a_json_receipt_is_parsed_once(spark):
+    lines = spark.createDataFrame([("a.json", 1, '{"sale_id": 1, "customer_id": 2, "quantity": 3, "sale_date": "2026-01-01T00:00:00Z"}'),
+                                   ("a.json", 2, '{"sale_id": 1, "customer_id": "2", "quantity": 3, "sale_date": "2026-01-01T00:00:00Z"}'),
+                                   ("a.json", 3, "[]")], "file_path string, line_no int, line string")
+    parsed = parsed_lines(lines)
+    assert plan_of(parsed).count("from_json(") == 1
+    assert {r.line_no: r.bad for r in parsed.collect()} == {1: False, 2: True, 3: True}

@@ -4,6 +4,7 @@ import re
 
 from tidewell.plans.receipt_refresh import parsed_lines
 from tidewell.plans.receipts import same_content
+from tidewell.sources.files import text_lines
 
 
 def plan_of(df) -> str:
@@ -26,3 +27,10 @@ def test_a_json_receipt_is_parsed_once(spark):
     parsed = parsed_lines(lines)
     assert plan_of(parsed).count("from_json(") == 1
     assert {r.line_no: r.bad for r in parsed.collect()} == {1: False, 2: True, 3: True}
+
+
+def test_lines_name_their_file_as_it_is_listed(spark, tmp_path):
+    names = {"plain.txt", "a+b.txt", "a b.txt", "50%.txt", "a+b c%2B.txt"}
+    for name in names:
+        (tmp_path / name).write_text(name + "\n")
+    assert {(r.source_file, r.value) for r in text_lines(spark, str(tmp_path)).collect()} == {(n, n) for n in names}
